@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import calendar as calendar_plans
+from furrow.plans import cycles as cycle_plans
+from furrow.plans import harvest as harvest_plans
 from furrow.plans import land_prep as land_prep_plans
 from furrow.plans import legend as legend_plans
 from furrow.plans import lines as line_plans
+from furrow.plans import quality as quality_plans
 from furrow.sources.tables import scan_tables
 
 
@@ -123,3 +126,151 @@ def date_parts(spark: SparkSession, source) -> DataFrame:
 def planting_readiness(spark: SparkSession, source) -> DataFrame:
     """Every live planting with each preparation batch's readiness, no date cutoff."""
     return line_plans.planting_readiness(scan_tables(spark, source))
+
+def harvest_by_crop_week(spark: SparkSession, source) -> DataFrame:
+    """True harvest per crop name and calendar week."""
+    return harvest_plans.harvest_by_crop_week(scan_tables(spark, source))
+
+def harvest_rollup_by_block(spark: SparkSession, source) -> DataFrame:
+    """Yearly harvest per label, per block and for the farm."""
+    return harvest_plans.harvest_rollup_by_block(scan_tables(spark, source))
+
+def harvest_crop_month_pivot(spark: SparkSession, source) -> DataFrame:
+    """Each crop's yearly harvest as twelve monthly columns and a total."""
+    return harvest_plans.harvest_crop_month_pivot(scan_tables(spark, source))
+
+def yield_per_area(spark: SparkSession, source) -> DataFrame:
+    """Yearly harvest of each partition against its area."""
+    return harvest_plans.yield_per_area(scan_tables(spark, source))
+
+def cumulative_harvest_by_crop(spark: SparkSession, source) -> DataFrame:
+    """Daily crop harvest with its year-to-date running total."""
+    return harvest_plans.cumulative_harvest_by_crop(scan_tables(spark, source))
+
+def top_partitions_by_harvest(spark: SparkSession, source, k: int = 10) -> DataFrame:
+    """The k labels with the largest harvest per year."""
+    return harvest_plans.top_partitions_by_harvest(scan_tables(spark, source), k)
+
+def harvest_week_over_week(spark: SparkSession, source) -> DataFrame:
+    """Weekly crop harvest beside the previous week's."""
+    return harvest_plans.harvest_week_over_week(scan_tables(spark, source))
+
+def monthly_harvest(spark: SparkSession, source) -> DataFrame:
+    """Harvest lines, total and mean yield per crop and month."""
+    return harvest_plans.monthly_harvest(scan_tables(spark, source))
+
+def yield_outliers(spark: SparkSession, source, factor: int = 100) -> DataFrame:
+    """Harvest lines with non-positive or outsized yields."""
+    return harvest_plans.yield_outliers(scan_tables(spark, source), factor)
+
+def harvest_sessions(spark: SparkSession, source, gap_days: int = 3) -> DataFrame:
+    """Runs of nearly consecutive picking days per cycle."""
+    return harvest_plans.harvest_sessions(scan_tables(spark, source), gap_days)
+
+def yield_projection_vs_actual(spark: SparkSession, source) -> DataFrame:
+    """Latest yield projection per crop and season against the recorded harvest."""
+    return harvest_plans.yield_projection_vs_actual(scan_tables(spark, source))
+
+def smoothed_weekly_harvest(spark: SparkSession, source, alpha: float = 0.3) -> DataFrame:
+    """Exponentially smoothed weekly harvest per crop."""
+    return harvest_plans.smoothed_weekly_harvest(scan_tables(spark, source), alpha)
+
+def approx_yield_quantiles_by_crop(spark: SparkSession, source, accuracy: int = 10_000) -> DataFrame:
+    """Approximate yield quantiles per crop."""
+    return harvest_plans.approx_yield_quantiles_by_crop(scan_tables(spark, source), accuracy)
+
+def stratified_line_sample(spark: SparkSession, source, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible per-crop sample of harvest lines."""
+    return harvest_plans.stratified_line_sample(scan_tables(spark, source), fraction, seed)
+
+def crop_cycle_timeline(spark: SparkSession, source) -> DataFrame:
+    """Milestones of each crop cycle."""
+    return cycle_plans.crop_cycle_timeline(scan_tables(spark, source))
+
+def crop_maturity_stats(spark: SparkSession, source) -> DataFrame:
+    """Days from planting to first harvest per crop."""
+    return cycle_plans.crop_maturity_stats(scan_tables(spark, source))
+
+def crop_rotation_history(spark: SparkSession, source) -> DataFrame:
+    """Cycles per partition in planting order with the preceding crop."""
+    return cycle_plans.crop_rotation_history(scan_tables(spark, source))
+
+def cycle_stage_snapshot(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """The stage each cycle has reached on a day."""
+    return cycle_plans.cycle_stage_snapshot(scan_tables(spark, source), as_of)
+
+def stale_cycles(spark: SparkSession, source, as_of=None, idle_days: int = 60) -> DataFrame:
+    """Idle cycles that were never uprooted."""
+    return cycle_plans.stale_cycles(scan_tables(spark, source), as_of, idle_days)
+
+def partition_overlaps(spark: SparkSession, source) -> DataFrame:
+    """Partitions booked for several cycles at once."""
+    return cycle_plans.partition_overlaps(scan_tables(spark, source))
+
+def partition_utilization_by_year(spark: SparkSession, source) -> DataFrame:
+    """Share of each year a partition was occupied."""
+    return cycle_plans.partition_utilization_by_year(scan_tables(spark, source))
+
+def prep_batch_lead_time(spark: SparkSession, source) -> DataFrame:
+    """Days each preparation batch came before planting."""
+    return cycle_plans.prep_batch_lead_time(scan_tables(spark, source))
+
+def land_area_by_crop_year(spark: SparkSession, source) -> DataFrame:
+    """Land area planted per crop and year."""
+    return cycle_plans.land_area_by_crop_year(scan_tables(spark, source))
+
+def upcoming_work_plan(spark: SparkSession, source, as_of=None, horizon_days: int = 28) -> DataFrame:
+    """Planned field work of the coming weeks."""
+    return cycle_plans.upcoming_work_plan(scan_tables(spark, source), as_of, horizon_days)
+
+def activity_volume_by_week(spark: SparkSession, source) -> DataFrame:
+    """Live field work per ISO week and raw action."""
+    return cycle_plans.activity_volume_by_week(scan_tables(spark, source))
+
+def approx_distinct_cycles_per_week(spark: SparkSession, source, rsd: float = 0.01) -> DataFrame:
+    """Approximate active cycles per calendar week."""
+    return cycle_plans.approx_distinct_cycles_per_week(scan_tables(spark, source), rsd)
+
+def approx_active_partitions_per_month(spark: SparkSession, source, rsd: float = 0.01) -> DataFrame:
+    """Approximate active partitions per month."""
+    return cycle_plans.approx_active_partitions_per_month(scan_tables(spark, source), rsd)
+
+def readiness_by_block(spark: SparkSession, source) -> DataFrame:
+    """Ready and not-ready preparation batches per block."""
+    return cycle_plans.readiness_by_block(scan_tables(spark, source))
+
+def validate_event_lines(spark: SparkSession, source) -> DataFrame:
+    """Lines breaking basic rules, one row per line and rule."""
+    return quality_plans.validate_event_lines(scan_tables(spark, source))
+
+def dedupe_event_lines(spark: SparkSession, source) -> DataFrame:
+    """Each activity line once, as stored."""
+    return quality_plans.dedupe_event_lines(scan_tables(spark, source))
+
+def referential_integrity_report(spark: SparkSession, source) -> DataFrame:
+    """Missing and dangling references per schema link."""
+    return quality_plans.referential_integrity_report(scan_tables(spark, source))
+
+def label_collisions(spark: SparkSession, source) -> DataFrame:
+    """Partition labels shared by several partitions."""
+    return quality_plans.label_collisions(scan_tables(spark, source))
+
+def crop_name_variants(spark: SparkSession, source) -> DataFrame:
+    """Crop names differing only in case, spacing or Unicode form."""
+    return quality_plans.crop_name_variants(scan_tables(spark, source))
+
+def crop_color_conflicts(spark: SparkSession, source) -> DataFrame:
+    """Crop names whose rows disagree on colour."""
+    return quality_plans.crop_color_conflicts(scan_tables(spark, source))
+
+def late_lines_report(spark: SparkSession, source) -> DataFrame:
+    """Lines keyed late or ahead, per month keyed."""
+    return quality_plans.late_lines_report(scan_tables(spark, source))
+
+def action_type_profile(spark: SparkSession, source) -> DataFrame:
+    """Every stored action spelling with counts and standing."""
+    return quality_plans.action_type_profile(scan_tables(spark, source))
+
+def block_partition_inventory(spark: SparkSession, source) -> DataFrame:
+    """Partitions, names and area per block."""
+    return quality_plans.block_partition_inventory(scan_tables(spark, source))

@@ -14,7 +14,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value != 0 else decimal.Decimal(0)
     if isinstance(value, dt.datetime):
