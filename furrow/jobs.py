@@ -14,8 +14,11 @@ from furrow.plans import harvest as harvest_plans
 from furrow.plans import land_prep as land_prep_plans
 from furrow.plans import legend as legend_plans
 from furrow.plans import lines as line_plans
+from furrow.plans import history as history_plans
+from furrow.plans import publish as publish_plans
 from furrow.plans import quality as quality_plans
-from furrow.sources.tables import scan_tables
+from furrow.sources.sinks import commit, new_run_id, read_output, write_output
+from furrow.sources.tables import FarmTables, scan_query, scan_tables
 
 
 def land_prep_report(spark: SparkSession, source, as_of=None, days: int = 7) -> DataFrame:
@@ -274,3 +277,54 @@ def action_type_profile(spark: SparkSession, source) -> DataFrame:
 def block_partition_inventory(spark: SparkSession, source) -> DataFrame:
     """Partitions, names and area per block."""
     return quality_plans.block_partition_inventory(scan_tables(spark, source))
+
+
+def publish_reports(spark: SparkSession, source, as_of=None, target: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Run the land-preparation and calendar jobs for one date and publish all four outputs.
+
+    With ``target`` the outputs are written as one new version, committed together; rows per
+    output are returned either way.
+    """
+    return publish_plans.publish_reports(scan_tables(spark, source), as_of, target, fmt)
+
+
+def land_prep_history(spark: SparkSession, source, as_of_dates=(), target: str | None = None, days: int = 7) -> DataFrame:
+    """The land-preparation report for each past date; with ``target``, backfilled per date.
+
+    Dates already committed under ``target`` are skipped, so a stopped backfill resumes.
+    """
+    tables = scan_tables(spark, source)
+    if target:
+        history_plans.backfill_land_prep(tables, as_of_dates, target, days)
+        return history_plans.read_land_prep_history(spark, target)
+    return history_plans.land_prep_history(tables, as_of_dates, days)
+
+
+def ingest_source_tables(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Read the seven source tables under declared types and our names; report rows per table.
+
+    With ``target`` each typed table is written there as a new committed version, so report jobs
+    can read the extracts instead of the database.
+    """
+    tables = scan_tables(spark, source)
+    if target:
+        run_id = new_run_id()
+        written = [write_output(df, target, name, run_id, "parquet") for name, df in tables.items()]
+        commit(spark, target, written)
+        tables = FarmTables(**{name: read_output(spark, target, name) for name, _ in tables.items()})
+    return quality_plans.table_counts(tables)
+
+
+# The legend extraction statement: crop and colour of every live line with a known crop.
+LEGEND_EXTRACT = """
+SELECT crops.crop, crops.color_code
+FROM event_lines
+LEFT JOIN farm_events ON farm_events.event_id = event_lines.event_id
+LEFT JOIN crops ON crops.crop_id = farm_events.crop_id
+WHERE event_lines.is_active = 1 AND crops.crop IS NOT NULL
+"""
+
+
+def source_query_extract(spark: SparkSession, source, statement: str = LEGEND_EXTRACT) -> DataFrame:
+    """Have the source evaluate ``statement`` and return its rows with named columns."""
+    return scan_query(spark, source, statement)
