@@ -15,8 +15,10 @@ from furrow.plans import land_prep as land_prep_plans
 from furrow.plans import legend as legend_plans
 from furrow.plans import lines as line_plans
 from furrow.plans import history as history_plans
+from furrow.plans import incremental as incremental_plans
 from furrow.plans import publish as publish_plans
 from furrow.plans import quality as quality_plans
+from furrow.session import checkpoint_root
 from furrow.sources.sinks import commit, new_run_id, read_output, write_output
 from furrow.sources.tables import FarmTables, scan_query, scan_tables
 
@@ -328,3 +330,18 @@ WHERE event_lines.is_active = 1 AND crops.crop IS NOT NULL
 def source_query_extract(spark: SparkSession, source, statement: str = LEGEND_EXTRACT) -> DataFrame:
     """Have the source evaluate ``statement`` and return its rows with named columns."""
     return scan_query(spark, source, statement)
+
+
+def calendar_snapshot_merge(spark: SparkSession, source, as_of_dates=(), target: str | None = None) -> DataFrame:
+    """Publish the activity calendar for each date in turn, merging only changed cells.
+
+    ``target`` holds the published table; without one, a new folder under the session's
+    checkpoint folder is used. Returns the published calendar after the last date.
+    """
+    tables = scan_tables(spark, source)
+    if target is None:
+        target = f"{checkpoint_root(spark)}/calendar-snapshot-{new_run_id()}"
+    snapshot = incremental_plans.CalendarSnapshot(spark, target)
+    for as_of in as_of_dates:
+        snapshot.merge(calendar_plans.activity_calendar(tables, as_of))
+    return snapshot.current()
