@@ -14,6 +14,7 @@ from furrow.plans import harvest as harvest_plans
 from furrow.plans import land_prep as land_prep_plans
 from furrow.plans import legend as legend_plans
 from furrow.plans import lines as line_plans
+from furrow.plans import models as model_plans
 from furrow.plans import history as history_plans
 from furrow.plans import incremental as incremental_plans
 from furrow.plans import publish as publish_plans
@@ -345,3 +346,13 @@ def calendar_snapshot_merge(spark: SparkSession, source, as_of_dates=(), target:
     for as_of in as_of_dates:
         snapshot.merge(calendar_plans.activity_calendar(tables, as_of))
     return snapshot.current()
+
+
+def readiness_prediction(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Probability that recent preparation batches leave the land ready, from past batches."""
+    return model_plans.readiness_prediction(scan_tables(spark, source), as_of)
+
+
+def harvest_forecast(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Weekly harvest forecast per crop for the coming weeks."""
+    return model_plans.harvest_forecast(scan_tables(spark, source), as_of)
