@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from furrow.functions.dates import calendar_week, calendar_year, month_name
 
 
-def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id. Re-delivered copies are equal in every column, so any copy will do.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line id. Re-delivered copies are equal in every column, so removing equal
+    rows leaves each line once.
 
-    The shuffle is on ``line_id``, which is spread evenly (a line has at most a few copies), and
-    Spark drops copies map-side before it.
+    ``distinct`` over the selected columns runs as a hash aggregate (copies are dropped map-side
+    and the shuffle is spread evenly, since a line has at most a few copies); de-duplicating by
+    key alone would need a sort-based ``first`` per column.
     """
-    return lines.dropDuplicates([key])
+    return lines.distinct()
 
 
 def with_date_parts(df: DataFrame, column: str = "start_date") -> DataFrame:

@@ -290,5 +290,5 @@ def stratified_line_sample(tables, fraction: float = 0.01, seed: int = 17) -> Da
     kept = lines.where(F.col("_u") < fraction)
     first = lines.groupBy("crop").agg(F.min(F.struct("_u", "line_id")).alias("m")).select(F.col("m.line_id").alias("line_id"))
     forced = lines.join(broadcast_if_small(first, 1_000_000), "line_id", "left_semi")
-    both = kept.unionByName(forced).dropDuplicates(["line_id"])
+    both = kept.unionByName(forced).distinct()
     return both.select("line_id", "crop", "start_date", "total_yield")

@@ -78,7 +78,7 @@ class WeeklyActivityStore:
         if batch_id in applied or (applied and batch_id < max(applied)):
             return False
         filtered = calendar_plans.calendar_line_filter(tables.replace(event_lines=batch_lines), as_of)
-        fresh = filtered.dropDuplicates(["line_id"]).join(self._seen_ids(applied), "line_id", "left_anti")
+        fresh = filtered.distinct().join(self._seen_ids(applied), "line_id", "left_anti")
         attempt = uuid.uuid4().hex[:8]
         fresh_path = f"{self.root}/fresh/batch={batch_id}/attempt={attempt}"
         fresh.write.parquet(fresh_path)

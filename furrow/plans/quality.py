@@ -26,12 +26,8 @@ def line_checks(tables) -> DataFrame:
     Copies are equal in every column, so the first copy stands for the line. Cycle existence is
     checked per distinct cycle id, then joined back: the lookup shuffles one row per cycle.
     """
-    per_line = tables.event_lines.groupBy("line_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("copies"),
-        F.first("event_id").alias("event_id"),
-        F.first("start_date").alias("start_date"),
-        F.first("action_type").alias("action_type"),
-        F.first("total_yield").alias("total_yield"),
+    per_line = tables.event_lines.groupBy("line_id", "event_id", "start_date", "action_type", "total_yield").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies")
     )
     known = tables.farm_events.select("event_id").distinct().withColumn("_known", F.lit(True))
     checked = per_line.join(known, "event_id", "left")
