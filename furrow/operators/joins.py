@@ -88,6 +88,42 @@ def join_cycles(lines: DataFrame, cycles: DataFrame) -> DataFrame:
     return lines.join(cycles, "event_id", "left")
 
 
+# A key with at least this many rows on the large side is joined by broadcast (see
+# ``split_hot_join``); the session setting ``furrow.hotKeyRows`` overrides it.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are split off; with more, the plain join (and adaptive skew
+# handling) takes over, so the broadcast side stays bounded.
+MAX_HOT_KEYS = 10_000
+
+
+def split_hot_join(large: DataFrame, small: DataFrame, key: str, how: str = "left", hot_rows: int | None = None) -> DataFrame:
+    """Join ``large`` to ``small`` (unique in ``key``), routing hot keys around the shuffle.
+
+    Keys holding at least ``hot_rows`` rows of ``large`` are found with one map-side combined
+    count. Their rows of ``small`` (one per hot key, at most ``MAX_HOT_KEYS``) are broadcast and
+    joined to the hot part of ``large`` without a shuffle; the rest is joined normally. A single
+    key holding a third of all rows therefore never lands in one task.
+    """
+    spark = large.sparkSession
+    threshold = hot_rows or int(spark.conf.get("furrow.hotKeyRows", str(HOT_KEY_ROWS)))
+    hot = (
+        large.where(F.col(key).isNotNull())
+        .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= threshold)
+        .select(key)
+        .limit(MAX_HOT_KEYS + 1)
+        .collect()
+    )
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        return large.join(small, key, how)
+    keys = [r[key] for r in hot]
+    is_hot = F.col(key).isin(keys)
+    hot_side = F.broadcast(small.where(is_hot))
+    hot_part = large.where(is_hot).join(hot_side, key, how)
+    cold_part = large.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def batch_flags(land_prep_batches: DataFrame) -> DataFrame:
     """Per cycle: ``batch_count`` and ``flags``, the distinct readiness values of its batches.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.dates import calendar_week, calendar_year, iso_monday
 from furrow.functions.labels import HARVESTING
 from furrow.operators.filters import filter_action, filter_active
-from furrow.operators.joins import broadcast_if_small, crops_side, cycle_dimension
+from furrow.operators.joins import broadcast_if_small, crops_side, cycle_dimension, split_hot_join
 from furrow.operators.lines import distinct_lines
 from furrow.operators.stats import day_sessions, exact_median
 
@@ -174,8 +174,11 @@ def monthly_harvest(tables) -> DataFrame:
 
 
 def crop_harvest_lines(tables) -> DataFrame:
-    """Harvest lines with their crop name: ``line_id, event_id, crop, start_date, total_yield``."""
-    return harvest_lines(tables).join(cycle_crops(tables), "event_id", "left")
+    """Harvest lines with their crop name: ``line_id, event_id, crop, start_date, total_yield``.
+
+    A line-level join; hot cycles are joined by broadcast (see ``split_hot_join``).
+    """
+    return split_hot_join(harvest_lines(tables), cycle_crops(tables), "event_id")
 
 
 def yield_outliers(tables, factor: int = 100) -> DataFrame:

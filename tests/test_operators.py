@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import statistics
+from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 
@@ -87,3 +88,18 @@ def test_day_sessions(spark):
             start = d
         assert got[d] == start
         prev = d
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from furrow.operators.joins import split_hot_join
+
+    rnd = random.Random(4)
+    # One key holds most rows; some keys are missing on the small side; some keys are NULL.
+    large = [(i, 1 if i % 3 else rnd.choice([2, 3, 4, None, 99])) for i in range(600)]
+    small = [(1, "one"), (2, "two"), (3, "three"), (4, None)]
+    ldf = spark.createDataFrame(large, "id int, k int")
+    sdf = spark.createDataFrame(small, "k int, v string")
+    plain = Counter(tuple(r) for r in ldf.join(sdf, "k", "left").collect())
+    for hot_rows in (1, 50, 10_000):
+        split = Counter(tuple(r) for r in split_hot_join(ldf, sdf, "k", "left", hot_rows=hot_rows).collect())
+        assert split == plain, hot_rows
