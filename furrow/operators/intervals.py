@@ -12,36 +12,48 @@ from pyspark.sql import functions as F
 
 
 def overlap_profile(spans: DataFrame, key: str, start: str = "span_start", end: str = "span_end") -> DataFrame:
-    """Per ``key``: ``spans`` (count), ``overlap_pairs`` and ``max_concurrent``."""
-    events = spans.select(
-        key,
-        F.explode(
-            F.array(
-                F.struct(F.col(start).alias("day"), F.lit(0).alias("kind"), F.lit(1).alias("delta")),
-                F.struct(F.col(end).alias("day"), F.lit(1).alias("kind"), F.lit(-1).alias("delta")),
-            )
-        ).alias("e"),
-    ).select(key, "e.day", "e.kind", "e.delta")
-    w = Window.partitionBy(key).orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = events.withColumn("active", F.sum("delta").over(w))
-    starts = swept.where(F.col("kind") == 0)
+    """Per ``key``: ``spans`` (count), ``overlap_pairs`` and ``max_concurrent``.
+
+    Starts and ends are first counted per (key, day, kind) map-side, so the sweep window of a key
+    holds at most two rows per calendar day however many spans the key has. On a day with ``n``
+    starts and ``a`` spans active before them, the starts add ``n * a + n * (n - 1) / 2`` pairs
+    and reach ``a + n`` concurrent spans.
+    """
+    events = (
+        spans.select(
+            key,
+            F.explode(
+                F.array(
+                    F.struct(F.col(start).alias("day"), F.lit(0).alias("kind")),
+                    F.struct(F.col(end).alias("day"), F.lit(1).alias("kind")),
+                )
+            ).alias("e"),
+        )
+        .groupBy(key, "e.day", "e.kind")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    )
+    delta = F.when(F.col("kind") == 0, F.col("n")).otherwise(-F.col("n"))
+    w = Window.partitionBy(key).orderBy("day", "kind")
+    swept = events.withColumn("_after", F.sum(delta).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    starts = swept.where(F.col("kind") == 0).withColumn("_before", F.col("_after") - F.col("n"))
     return starts.groupBy(key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("spans"),
-        F.sum(F.col("active") - 1).cast("bigint").alias("overlap_pairs"),
-        F.max("active").cast("bigint").alias("max_concurrent"),
+        F.sum("n").cast("bigint").alias("spans"),
+        F.sum(F.col("n") * F.col("_before") + F.col("n") * (F.col("n") - 1) / 2).cast("bigint").alias("overlap_pairs"),
+        F.max("_after").cast("bigint").alias("max_concurrent"),
     )
 
 
 def merge_spans(spans: DataFrame, key: str, start: str = "span_start", end: str = "span_end") -> DataFrame:
     """Union of each key's spans as disjoint spans (``span_start``, ``span_end``).
 
-    A span opens a new island when it starts after every earlier span of the key has ended.
+    Spans sharing a start day are nested, so each (key, start) keeps only its latest end,
+    reduced map-side; the window of a key then holds at most one row per calendar day. A span
+    opens a new island when it starts after every earlier span of the key has ended.
     """
-    w = Window.partitionBy(key).orderBy("s", "e")
+    firsts = spans.groupBy(key, F.col(start).alias("s")).agg(F.max(end).alias("e"))
+    w = Window.partitionBy(key).orderBy("s")
     reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.select(key, F.col(start).alias("s"), F.col(end).alias("e")).withColumn(
-        "_new", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0)
-    )
+    marked = firsts.withColumn("_new", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0))
     islands = marked.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return islands.groupBy(key, "_island").agg(F.min("s").alias("span_start"), F.max("e").alias("span_end")).drop("_island")
 

@@ -41,6 +41,10 @@ def spans_rows(seed=5, keys=6):
         for i in range(rnd.randint(1, 9)):
             s = base + dt.timedelta(days=rnd.randint(0, 120))
             rows.append((k, i, s, s + dt.timedelta(days=rnd.randint(0, 60))))
+    # One hot key with many spans on few days: shared starts, shared ends, one-day spans.
+    for i in range(300):
+        s = base + dt.timedelta(days=rnd.randint(0, 8))
+        rows.append((keys, i, s, s + dt.timedelta(days=rnd.choice([0, 0, 1, 3, 40]))))
     return rows
 
 
