@@ -107,3 +107,47 @@ def test_split_hot_join_equals_plain_join(spark):
     for hot_rows in (1, 50, 10_000):
         split = Counter(tuple(r) for r in split_hot_join(ldf, sdf, "k", "left", hot_rows=hot_rows).collect())
         assert split == plain, hot_rows
+
+
+def test_rotation_order_with_a_hot_partition(spark):
+    from furrow.plans.cycles import crop_rotation_history
+    from furrow.sources.schemas import SCHEMAS
+    from furrow.sources.tables import FarmTables
+
+    rnd = random.Random(21)
+    base = dt.date(2025, 1, 1)
+    stamp = dt.datetime(2025, 1, 1)
+    crops = [(1, "Beans", "#00AA00", 1), (2, "Maize", None, 1), (3, None, "#123456", 1)]
+    # Partition 1 holds most cycles, many planted on the same few days; crop 9 is unknown.
+    cycles = [(e, 1 if e % 4 else rnd.choice([2, 3, None]), rnd.choice([1, 2, 3, 9, None]), stamp) for e in range(1, 400)]
+    lines, line_id = [], 0
+    for e, _, _, _ in cycles:
+        for _ in range(rnd.randint(0, 3)):
+            line_id += 1
+            day = base + dt.timedelta(days=rnd.choice([0, 0, 1, 2, 30, rnd.randint(0, 400)]))
+            action = rnd.choice(["PLANTING", "PLANTING", "planting", "HARVESTING"])
+            lines.append((line_id, e, day if rnd.random() > 0.05 else None, action, None, rnd.choice([1, 1, 1, 0]), stamp, None))
+    data = {name: [] for name in SCHEMAS}
+    data.update(event_lines=lines, farm_events=cycles, crops=crops)
+    tables = FarmTables(**{name: spark.createDataFrame(data[name], SCHEMAS[name]) for name in SCHEMAS})
+
+    crop_of = {c[0]: c[1] for c in crops}
+    planted = {}
+    for _, e, day, action, _, active, _, _ in lines:
+        if active == 1 and action == "PLANTING" and day is not None:
+            planted[e] = min(planted.get(e, day), day)
+    want = {}
+    by_partition = {}
+    for e, p, crop_id, _ in cycles:
+        if p is not None and e in planted:
+            by_partition.setdefault(p, []).append((planted[e], e, crop_of.get(crop_id)))
+    for p, rows in by_partition.items():
+        rows.sort()
+        for i, (day, e, crop) in enumerate(rows):
+            prev = rows[i - 1] if i else None
+            want[e] = (p, crop, day, i + 1, prev[2] if prev else None, (day - prev[0]).days if prev else None)
+    got = {
+        r["event_id"]: (r["partition_id"], r["crop"], r["planted_on"], r["seq"], r["previous_crop"], r["days_since_previous"])
+        for r in crop_rotation_history(tables).collect()
+    }
+    assert got == want
