@@ -96,18 +96,29 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def split_hot_join(large: DataFrame, small: DataFrame, key: str, how: str = "left", hot_rows: int | None = None) -> DataFrame:
+def split_hot_join(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    hot_rows: int | None = None,
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join ``large`` to ``small`` (unique in ``key``), routing hot keys around the shuffle.
 
     Keys holding at least ``hot_rows`` rows of ``large`` are found with one map-side combined
     count. Their rows of ``small`` (one per hot key, at most ``MAX_HOT_KEYS``) are broadcast and
     joined to the hot part of ``large`` without a shuffle; the rest is joined normally. A single
     key holding a third of all rows therefore never lands in one task.
+
+    ``probe`` (default ``large``) is the frame whose key counts pick the hot keys. Passing the
+    scan that ``large`` is derived from (for example the lines before de-duplication) keeps the
+    count a single map-side combined pass; any choice of hot keys gives the same result.
     """
     spark = large.sparkSession
     threshold = hot_rows or int(spark.conf.get("furrow.hotKeyRows", str(HOT_KEY_ROWS)))
     hot = (
-        large.where(F.col(key).isNotNull())
+        (large if probe is None else probe).where(F.col(key).isNotNull())
         .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= threshold)
         .select(key)

@@ -178,7 +178,8 @@ def crop_harvest_lines(tables) -> DataFrame:
 
     A line-level join; hot cycles are joined by broadcast (see ``split_hot_join``).
     """
-    return split_hot_join(harvest_lines(tables), cycle_crops(tables), "event_id")
+    harvest = filter_action(filter_active(tables.event_lines), HARVESTING)
+    return split_hot_join(harvest_lines(tables), cycle_crops(tables), "event_id", probe=harvest)
 
 
 def yield_outliers(tables, factor: int = 100) -> DataFrame:

@@ -35,7 +35,7 @@ def activity_lines(tables) -> DataFrame:
     lines = filter_active(tables.event_lines).select(
         "line_id", "event_id", "start_date", "action_type", "total_yield"
     )
-    joined = split_hot_join(distinct_lines(lines), cycle_dimension(tables), "event_id")
+    joined = split_hot_join(distinct_lines(lines), cycle_dimension(tables), "event_id", probe=lines)
     return joined.select(
         "line_id",
         "event_id",

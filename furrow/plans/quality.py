@@ -31,7 +31,7 @@ def line_checks(tables) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("copies")
     )
     known = tables.farm_events.select("event_id").distinct().withColumn("_known", F.lit(True))
-    checked = split_hot_join(per_line, known, "event_id")
+    checked = split_hot_join(per_line, known, "event_id", probe=tables.event_lines)
     rules = [
         F.when(F.col("copies") > 1, F.lit("repeated_line")),
         F.when(F.col("event_id").isNull() | F.col("_known").isNull(), F.lit("missing_cycle")),

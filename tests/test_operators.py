@@ -107,6 +107,11 @@ def test_split_hot_join_equals_plain_join(spark):
     for hot_rows in (1, 50, 10_000):
         split = Counter(tuple(r) for r in split_hot_join(ldf, sdf, "k", "left", hot_rows=hot_rows).collect())
         assert split == plain, hot_rows
+    # Hot keys picked from another frame (here with extra copies of key 2) give the same rows.
+    probe = ldf.unionByName(ldf.where("k = 2")).unionByName(ldf.where("k = 2"))
+    for hot_rows in (40, 400):
+        split = Counter(tuple(r) for r in split_hot_join(ldf, sdf, "k", "left", hot_rows=hot_rows, probe=probe).collect())
+        assert split == plain, hot_rows
 
 
 def test_rotation_order_with_a_hot_partition(spark):
