@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import as_of_column, calendar_week, calendar_year, iso_monday
@@ -11,7 +11,7 @@ from furrow.operators.filters import filter_action, filter_active
 from furrow.operators.intervals import days_per_year, merge_spans, overlap_profile
 from furrow.operators.joins import crops_side, cycle_dimension
 from furrow.operators.lines import distinct_lines
-from furrow.operators.stats import exact_median
+from furrow.operators.stats import day_ordered_positions, exact_median
 from furrow.plans.harvest import cycle_crops
 
 SUM_TYPE = "decimal(28,2)"
@@ -71,35 +71,14 @@ def planted_cycles(tables) -> DataFrame:
 def crop_rotation_history(tables) -> DataFrame:
     """Cycles per partition in planting order, with the preceding cycle's crop and gap in days.
 
-    A partition may hold very many cycles, so its order is built in two levels. Cycles are
-    numbered within each (partition, planting day), then each day is summed to one row (its
-    cycle count, last crop and day), and a window over a partition's days (bounded by the
-    calendar) gives each day the cycles before it and the last cycle of the previous day.
+    A partition may hold very many cycles, so the order is built per planting day first (see
+    ``day_ordered_positions``); no window ever holds all of a partition's cycles.
     """
     cycles = planted_cycles(tables).join(crops_side(tables.crops, ("crop_id", "crop")), "crop_id", "left")
-    same_day = Window.partitionBy("partition_id", "planted_on").orderBy("event_id")
-    local = cycles.select(
-        "partition_id", "event_id", "crop", "planted_on",
-        F.row_number().over(same_day).alias("_day_seq"),
-        F.lag("crop").over(same_day).alias("_day_previous"),
-    )
-    days = local.groupBy("partition_id", "planted_on").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by("crop", "event_id").alias("_last_crop"),
-    )
-    by_day = Window.partitionBy("partition_id").orderBy("planted_on")
-    before = days.select(
-        "partition_id", "planted_on",
-        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.lag("_last_crop").over(by_day).alias("_previous_day_crop"),
-        F.lag("planted_on").over(by_day).alias("_previous_day"),
-    )
-    first_of_day = F.col("_day_seq") == 1
-    return local.join(before, ["partition_id", "planted_on"]).select(
-        "partition_id", "event_id", "crop", "planted_on",
-        (F.col("_before") + F.col("_day_seq")).cast("int").alias("seq"),
-        F.when(first_of_day, F.col("_previous_day_crop")).otherwise(F.col("_day_previous")).alias("previous_crop"),
-        F.when(first_of_day, F.datediff("planted_on", "_previous_day")).otherwise(F.lit(0)).alias("days_since_previous"),
+    ordered = day_ordered_positions(cycles.select("partition_id", "event_id", "crop", "planted_on"), "partition_id", "planted_on", "event_id", ("crop",))
+    return ordered.select(
+        "partition_id", "event_id", "crop", "planted_on", "seq", "previous_crop",
+        F.datediff("planted_on", "previous_day").alias("days_since_previous"),
     )
 
 

@@ -156,3 +156,22 @@ def test_rotation_order_with_a_hot_partition(spark):
         for r in crop_rotation_history(tables).collect()
     }
     assert got == want
+
+
+def test_day_ordered_positions(spark):
+    from furrow.operators.stats import day_ordered_positions
+
+    rnd = random.Random(31)
+    base = dt.date(2025, 1, 1)
+    # Key 0 is hot and has many rows per day; carried values include NULLs.
+    rows = [(0 if i % 3 else rnd.randint(1, 5), i, base + dt.timedelta(days=rnd.choice([0, 0, 1, 5, rnd.randint(0, 90)])), rnd.choice(["a", "b", None])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, t int, d date, c string")
+    got = {r["t"]: (r["seq"], r["previous_day"], r["previous_c"]) for r in day_ordered_positions(df, "k", "d", "t", ("c",)).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        ordered = sorted((d, t, c) for kk, t, d, c in rows if kk == k)
+        for i, (d, t, c) in enumerate(ordered):
+            prev = ordered[i - 1] if i else (None, None, None)
+            want[t] = (i + 1, prev[0], prev[2])
+    assert got == want
+
