@@ -61,3 +61,16 @@ def test_lines_are_summed_before_the_cycle_join(tables_mid):
     assert join_at > 0
     below = text[join_at:]
     assert "Aggregate [event_id" in below
+
+
+def test_hot_cycles_take_a_broadcast_join(spark, tables_mid):
+    """Below the hot-key threshold the line join is one plain join; above it, hot cycles are
+    joined by broadcast and the rest by the plain join, the two unioned."""
+    plain = plan_text(lines.activity_lines(tables_mid))
+    assert "Union" not in plain
+    spark.conf.set("furrow.hotKeyRows", "20")
+    try:
+        split = plan_text(lines.activity_lines(tables_mid))
+    finally:
+        spark.conf.unset("furrow.hotKeyRows")
+    assert "Union" in split and "BroadcastHashJoin" in split
