@@ -5,14 +5,11 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import lru_cache
 
-# A stretch of white space with the text after it. No pre-tokenizer of the supported files joins
-# a character to white space that follows it, so a text's ids are those of its pieces in a row.
-# The control characters 1C to 1F are white space to Python only.
-PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
-# A piece that is one Latin word with ASCII punctuation after it; the two always tokenize apart.
-WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-CACHED_PIECES = 500_000
+# Latin letters with any ASCII punctuation after them; the two always tokenize apart.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+CACHED_WORDS = 400_000
 
 
 def tokenizer_source(name: str, folder: str | None = None) -> str:
@@ -21,42 +18,97 @@ def tokenizer_source(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class TokenPacker(dict):
-    """Maps pieces of text to packed ids; a piece is tokenized when it is first met.
+class _NotPlain(Exception):
+    """White space beside a single space or line break, which tokenizers may join."""
 
-    Words repeat far more often than texts, so most of a text is dictionary lookups. The cache
-    starts afresh at ``CACHED_PIECES`` entries, which bounds memory and never changes a result.
-    """
 
-    def __init__(self, source: str):
-        from tokenizers import Tokenizer
+class _Letters(dict):
+    """What a tokenizer turns each letter into before it looks for vocabulary entries."""
 
+    def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        self.tokenizer = tokenizer
+
+    def prepared(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
+    def __missing__(self, code: int) -> str:
+        self[code] = self.prepared(chr(code))
+        return self[code]
+
+
+class _Words(dict):
+    """Packed ids of words with ``before`` in front; a word is tokenized when it is first met."""
+
+    def __init__(self, packer: TokenPacker, before: str):
+        super().__init__()
+        self.packer, self.before = packer, before
+        self.mark = packer.letters.prepared(before + "a")[:-1]
+        self.stems: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _NotPlain
+        if len(self) >= CACHED_WORDS:
             self.clear()
-            self.words.clear()
-        match = WORD.fullmatch(piece)
-        parts = match.groups() if match else (piece,)
-        packed = self[piece] = b"".join(map(self._word, parts))
+        match = WORD.fullmatch(word)
+        if match:
+            stem, tail = match.groups()
+            packed = (self.stems.get(stem) or self._stem(stem)) + self.packer.tail(tail)
+        else:
+            packed = self.packer.encode(self.before + word)
+        self[word] = packed
         return packed
 
-    def _word(self, word: str) -> bytes:
-        if not word:
-            return b""
-        packed = self.words.get(word)
-        if packed is None:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            packed = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+    def _stem(self, stem: str) -> bytes:
+        if len(self.stems) >= CACHED_WORDS:
+            self.stems.clear()
+        ids = [token.id for token in self.packer.tokenizer.model.tokenize(self.mark + stem.translate(self.packer.letters))]
+        packed = self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
+
+class TokenPacker:
+    """Packs texts into token ids.
+
+    Words repeat far more often than texts, so most of a text is dictionary lookups. That is exact
+    because no pre-tokenizer of the supported files joins a character to white space after it. A
+    text in which white space stands beside other white space is tokenized whole. The cache starts
+    afresh when it is full, which bounds memory and never changes a result.
+    """
+
+    def __init__(self, source: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(source)
+        self.tokenizer.encode_special_tokens = True
+        self.letters = _Letters(self.tokenizer)
+        self.tail = lru_cache(10_000)(self.encode)
+        self.first, self.later = _Words(self, ""), _Words(self, " ")
+        self.line_break = self.encode("\n")
+
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def pack(self, text: str | None, end_id: int) -> bytes:
         """Ids of a text (null: none) and ``end_id``, four bytes each."""
-        return b"".join(map(self.__getitem__, PIECE.findall(text or ""))) + struct.pack("<I", end_id)
+        end = struct.pack("<I", end_id)
+        if not text:
+            return end
+        parts: list[bytes] = []
+        try:
+            for line in text.split("\n"):
+                words = iter(line.split(" "))
+                parts.append(self.first[next(words)])
+                parts.extend(map(self.later.__getitem__, words))
+                parts.append(self.line_break)
+        except _NotPlain:
+            return self.encode(text) + end
+        parts[-1] = end
+        return b"".join(parts)
 
 
 _PACKERS: dict[int, TokenPacker] = {}
