@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = described.join(sets, described.doc_id == sets.first_id, "left_semi")
     families = connected_components(forest_neighbours(distinct)).withColumnRenamed("node", "first_id")
     tiles = group_tiles(families, "component", "first_id", ROWS_PER_TILE).select("first_id", "group")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("first_id"), "text").join(tiles, "first_id")
+    # A sort-merge join at every size; a broadcast would only ever suit small inputs.
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("first_id"), "text").join(tiles.hint("merge"), "first_id")
 
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows.column("first_id").to_numpy()
