@@ -15,15 +15,12 @@ from furrow.llm.queries import END_ID, GOOD_QUALITY
 from furrow.llm.tokens import tokenizer_source
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
-    measures = saved(quality.text_measures(docs))
-    model = quality.train_quality(measures, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, quality.score_quality(measures, model).where(F.col("score") >= GOOD_QUALITY))
+    """Drop documents that the quality model, trained on the labelled ones, rejects."""
+    labels = saved(quality.training_labels(read_table(spark, sf_dir, "labels")))
+    # The labels chosen for training are bounded in number.
+    labelled = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    return quality.keep_good(docs, quality.train_quality(quality.text_measures(labelled), labels), GOOD_QUALITY)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,24 +28,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents that consist of such lines alone, such as further copies of a document, go.
     """
-    left = lines.drop_common_lines(docs, least=10, keep_one=True).where("n_dropped > 0")
-    changed = left.select("doc_id", F.col("text").alias("_left")).dropDuplicates(["doc_id"])
-    joined = docs.join(changed, "doc_id", "left").where("_left IS NULL OR trim(_left) <> ''")
-    joined = joined.withColumn("text", F.coalesce("_left", "text"))
+    left = lines.drop_common_lines(docs, least=10, keep_one=True).where("n_dropped = 0 OR trim(text) <> ''")
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    return _keep(docs, near_duplicates.near_duplicates(docs, words=5, percent=80).where("doc_id = component_id"))
+    further = near_duplicates.near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id")
+    return docs.join(further.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a run of ten words of a benchmark item."""
-    found = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return _keep(docs, found.where(F.size("spans") == 0))
+    return contamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,16 @@ def _searcher(items: list[tuple[int | None, str]], size: int):
     return [PassageSearch(windows) for windows in by_size.values()], owners
 
 
+def _passes(benchmark: DataFrame, chars_per_pass: int) -> Iterator[Broadcast]:
+    """The benchmark's texts in blocks of about ``chars_per_pass`` characters, sent to all tasks."""
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes = max(1, math.ceil(chars / chars_per_pass))
+    for number in range(passes):
+        block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([tuple(row) for row in block])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, chars_per_pass: int = CHARS_PER_PASS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``spans`` and ``items``.
 
@@ -85,30 +96,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     empty text has no words; null or empty items are found nowhere; an item without an id still
     covers words. Repeated rows give repeated rows.
 
-    The benchmark is searched in blocks of about ``chars_per_pass`` characters, each sent to all
-    tasks, so memory does not grow with it. Documents are never shuffled.
+    The benchmark is searched block by block, so memory does not grow with it. Documents are never
+    shuffled.
     """
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = max(1, math.ceil(chars / chars_per_pass))
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<int>").alias("spans"), F.array().cast("array<bigint>").alias("items"))
     schema = found.schema
-    for number in range(passes):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in block])
-
-        def search(batches, sent=sent, last=number == passes - 1):
+    for sent in _passes(benchmark, chars_per_pass):
+        def search(batches, sent=sent):
             searches, owners = _searcher(sent.value, window)
             for batch in batches:
-                texts = batch.column("text")
                 counts, spans, items = [], [], []
-                for text, before, known in zip(texts.to_pylist(), batch.column("spans").to_pylist(), batch.column("items").to_pylist()):
+                for text, before, known in zip(*(batch.column(name).to_pylist() for name in ("text", "spans", "items"))):
                     words = folded_words(text)
                     hits = [(start, start + len(passage), passage) for search in searches for start, passage in search.find(words)]
-                    ranges = sorted([*((a, b) for a, b, _ in hits), *zip(before[::2], before[1::2])])
                     merged: list[int] = []
-                    for start, end in ranges:
+                    for start, end in sorted([*((a, b) for a, b, _ in hits), *zip(before[::2], before[1::2])]):
                         if merged and start <= merged[-1]:
                             merged[-1] = max(merged[-1], end)
                         else:
@@ -117,10 +120,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                     spans.append(merged)
                     items.append(sorted(set(known).union(*(owners[passage] for passage in {p for *_, p in hits}))))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.nulls(len(texts), pa.string()) if last else texts,
-                     pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.int64()))],
+                    [batch.column("doc_id"), batch.column("text"), pa.array(counts, pa.int64()),
+                     pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.int64()))],
                     names=["doc_id", "text", "n_words", "spans", "items"],
                 )
 
         found = found.mapInArrow(search, schema)
     return found.drop("text")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, chars_per_pass: int = CHARS_PER_PASS) -> DataFrame:
+    """The rows of ``docs`` without any benchmark window in their text, chosen where they lie."""
+    for sent in _passes(benchmark, chars_per_pass):
+        def keep(batches, sent=sent):
+            searches, _ = _searcher(sent.value, window)
+            for batch in batches:
+                texts = map(folded_words, batch.column("text").to_pylist())
+                yield batch.filter(pa.array([not any(any(True for _ in search.find(words)) for search in searches) for words in texts], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

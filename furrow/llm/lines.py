@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from furrow.llm.common import parts_for, saved
 
@@ -184,12 +185,12 @@ class LineIndex:
 def drop_common_lines(docs: DataFrame, least: int = 10, keep_one: bool = False) -> DataFrame:
     """Drop lines that at least ``least`` documents have, comparing them by their keys.
 
-    Returns ``doc_id``, ``text`` without those lines, ``n_lines`` before and ``n_dropped`` per row of
-    ``docs``. Without ``keep_one`` a common line goes from every document; with it, the document with
-    the smallest id keeps its own. Blank lines always stay. A null text is one empty line. Rows
-    that repeat count as documents of their own and lose the same lines.
+    Returns ``docs`` with those lines gone from ``text``, and with ``n_lines`` before and ``n_dropped``
+    in place of any such columns. Without ``keep_one`` a common line goes from every document; with
+    it, the document with the smallest id keeps its own. Blank lines always stay. A null text is one
+    empty line. Rows that repeat count as documents of their own and lose the same lines.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.drop("n_lines", "n_dropped")
     lines = saved(document_lines(docs))
     common = LineIndex.of(lines, least).common(lines)
     if keep_one:
@@ -197,25 +198,23 @@ def drop_common_lines(docs: DataFrame, least: int = 10, keep_one: bool = False)
         keeper = common.groupBy("key").agg(F.min("doc_id").alias("_keeper"))
         common = common.join(keeper, "key").where("doc_id > _keeper")
     dropped = common.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_keys"))
+    place = docs.columns.index("text")
 
     def drop(batches):
         for batch in batches:
             texts, totals, gone = [], [], []
             for text, keys in zip(batch.column("text").to_pylist(), batch.column("_keys").to_pylist()):
-                rows = (text or "").split("\n")
+                rows = kept = (text or "").split("\n")
                 if keys:
                     keys = set(keys)
                     kept = [row for row, key in zip(rows, line_keys(text)) if key not in keys]
-                    text = "\n".join(kept)
-                    gone.append(len(rows) - len(kept))
-                else:
-                    gone.append(0)
-                texts.append(text or "")
+                texts.append("\n".join(kept))
                 totals.append(len(rows))
+                gone.append(len(rows) - len(kept))
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(gone, pa.int64())],
-                names=["doc_id", "text", "n_lines", "n_dropped"],
-            )
+                [*columns, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())], names=[*batch.schema.names[:-1], "n_lines", "n_dropped"])
 
-    return docs.join(dropped, docs.doc_id.eqNullSafe(dropped["_id"]), "left").drop("_id").mapInArrow(
-        drop, "doc_id bigint, text string, n_lines bigint, n_dropped bigint")
+    schema = T.StructType(docs.schema.fields).add("n_lines", "long").add("n_dropped", "long")
+    return docs.join(dropped, docs.doc_id.eqNullSafe(dropped["_id"]), "left").drop("_id").mapInArrow(drop, schema)

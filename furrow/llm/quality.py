@@ -163,15 +163,19 @@ def fit_model(rows: np.ndarray, labels: np.ndarray, bins: int = 32, rounds: int
     return model
 
 
-def train_quality(measures: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> AdditiveModel:
-    """Fit on about ``training_rows`` labelled documents at most, chosen by a hash of their ids.
+def training_labels(labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``training_rows`` labelled ids at most, chosen by a hash of the ids.
 
     ``labels`` holds ``doc_id`` and ``quality``; rows whose quality is neither 0 nor 1 are left out.
     """
     known = labels.select(F.col("doc_id").cast("bigint"), "quality").where("quality IN (0, 1)")
     share = min(1.0, training_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = measures.join(chosen, "doc_id").select(*MEASURES, "quality").toPandas().to_numpy(dtype=float)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def train_quality(measures: DataFrame, labels: DataFrame) -> AdditiveModel:
+    """Fit on the measured documents that ``training_labels`` chose."""
+    rows = measures.join(labels, "doc_id").select(*MEASURES, "quality").toPandas().to_numpy(dtype=float)
     return fit_model(rows[:, :-1], rows[:, -1])
 
 
@@ -183,3 +187,13 @@ def score_quality(measures: DataFrame, model: AdditiveModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(rows))], names=["doc_id", "score"])
 
     return measures.mapInArrow(score, "doc_id bigint, score double")
+
+
+def keep_good(docs: DataFrame, model: AdditiveModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, chosen where they lie."""
+    def keep(batches):
+        for batch in batches:
+            rows = np.array([measure_text(text) for text in batch.column("text").to_pylist()], dtype=float).reshape(-1, len(MEASURES))
+            yield batch.filter(pa.array(model.score(rows) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

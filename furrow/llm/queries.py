@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score per document, learned from the labels of four in five ids."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     measures = saved(quality.text_measures(read_table(spark, folder, "documents")))
-    model = quality.train_quality(measures, read_table(spark, folder, "labels").where(~held_out))
+    model = quality.train_quality(measures, quality.training_labels(read_table(spark, folder, "labels").where(~held_out)))
     scored = quality.score_quality(measures, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
@@ -75,7 +75,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that ten or more of them share, as digests of what is left."""
-    left = lines.drop_common_lines(read_table(spark, folder, "documents"), least=10)
+    left = lines.drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"), least=10)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
