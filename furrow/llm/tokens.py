@@ -9,7 +9,8 @@ from functools import lru_cache
 
 # Latin letters with any ASCII punctuation after them; the two always tokenize apart.
 WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-CACHED_WORDS = 400_000
+# Bounds on a worker's memory; a word made of a known stem is quick to build again.
+CACHED_WORDS, CACHED_STEMS = 100_000, 200_000
 
 
 def tokenizer_source(name: str, folder: str | None = None) -> str:
@@ -63,7 +64,7 @@ class _Words(dict):
         return packed
 
     def _stem(self, stem: str) -> bytes:
-        if len(self.stems) >= CACHED_WORDS:
+        if len(self.stems) >= CACHED_STEMS:
             self.stems.clear()
         ids = [token.id for token in self.packer.tokenizer.model.tokenize(self.mark + stem.translate(self.packer.letters))]
         packed = self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
