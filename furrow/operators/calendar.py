@@ -30,9 +30,6 @@ WEEKLY_KEYS = ["block_label", "area", "crop", "color_code", "action_type", "year
 WINNER_FIELDS = ["area", "crop", "color_code", "action_type", "month"]
 SUM_TYPE = "decimal(28,2)"
 
-# A calendar spans a handful of years; a longer list means the dates are not what they seem.
-MAX_CALENDAR_YEARS = 500
-
 
 def weekly_groups(per_cycle_week: DataFrame, cycles: DataFrame) -> DataFrame:
     """Sum per-cycle weekly sums into calendar groups.
@@ -89,11 +86,8 @@ def label_cells(cells: DataFrame) -> DataFrame:
 
 
 def year_list(years: DataFrame) -> list[int]:
-    """Collect the calendar's years: one small row per year, bounded by the calendar span."""
-    rows = years.select("year").distinct().where(F.col("year").isNotNull()).limit(MAX_CALENDAR_YEARS + 1).collect()
-    if len(rows) > MAX_CALENDAR_YEARS:
-        raise ValueError(f"more than {MAX_CALENDAR_YEARS} calendar years; check the dates")
-    return sorted(r["year"] for r in rows)
+    """Collect the calendar's years: one small row per year that the date type can hold."""
+    return sorted(r["year"] for r in years.select("year").distinct().where(F.col("year").isNotNull()).collect())
 
 
 def spine_slots(years: list[int]):

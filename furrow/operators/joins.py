@@ -5,11 +5,9 @@ The link chain is ``event_lines.event_id -> farm_events.event_id``,
 and ``farm_events.crop_id -> crops.crop_id``. Every join is a left join: orphan lines and broken
 links survive with NULL attributes.
 
-Scale notes. ``farm_events`` (a tenth of the lines), ``company_map`` and ``farm_blocks`` grow
-with the data, so they are never broadcast by hint; Spark broadcasts them only when its size
-estimate (or adaptive execution's runtime statistics) is under the broadcast threshold, and
-otherwise sort-merge joins them with skewed partitions split. ``crops`` is a fixed list; it is
-broadcast after its row count is checked against a bound. Callers aggregate the lines before
+Scale notes. No dimension is broadcast by hint; Spark broadcasts one only when its size estimate
+(or adaptive execution's runtime statistics) is under the broadcast threshold, and otherwise
+sort-merge joins it with skewed partitions split. Callers aggregate the lines before
 joining them to the cycle dimension wherever the report allows, so one hot cycle collapses to a
 few rows before any shuffle on ``event_id``.
 """
@@ -21,27 +19,9 @@ from pyspark.sql import functions as F
 
 from furrow.functions.labels import block_label
 
-# Largest crop list that is broadcast to every task.
-CROPS_BROADCAST_MAX_ROWS = 100_000
-
-
-_size_checks: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to Spark.
-
-    The check counts at most ``max_rows + 1`` rows once per distinct plan.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _size_checks[key] else df
-
-
 def crops_side(crops: DataFrame, columns=("crop_id", "crop", "color_code")) -> DataFrame:
-    """The crop dimension, broadcast when its size bound holds."""
-    return broadcast_if_small(crops.select(*columns), CROPS_BROADCAST_MAX_ROWS)
+    """The crop dimension's columns; Spark broadcasts it while its size allows."""
+    return crops.select(*columns)
 
 
 def join_partitions(df: DataFrame, company_map: DataFrame) -> DataFrame:
@@ -88,51 +68,29 @@ def join_cycles(lines: DataFrame, cycles: DataFrame) -> DataFrame:
     return lines.join(cycles, "event_id", "left")
 
 
-# A key with at least this many rows on the large side is joined by broadcast (see
-# ``split_hot_join``); the session setting ``furrow.hotKeyRows`` overrides it.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split off; with more, the plain join (and adaptive skew
-# handling) takes over, so the broadcast side stays bounded.
-MAX_HOT_KEYS = 10_000
-
-
-def split_hot_join(
-    large: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_rows: int | None = None,
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``large`` to ``small`` (unique in ``key``), routing hot keys around the shuffle.
-
-    Keys holding at least ``hot_rows`` rows of ``large`` are found with one map-side combined
-    count. Their rows of ``small`` (one per hot key, at most ``MAX_HOT_KEYS``) are broadcast and
-    joined to the hot part of ``large`` without a shuffle; the rest is joined normally. A single
-    key holding a third of all rows therefore never lands in one task.
-
-    ``probe`` (default ``large``) is the frame whose key counts pick the hot keys. Passing the
-    scan that ``large`` is derived from (for example the lines before de-duplication) keeps the
-    count a single map-side combined pass; any choice of hot keys gives the same result.
+# A key is hot when it holds at least this share of all rows, so at most 200 keys are.
+HOT_SHARE = 0.005
+SALTS = 64
+
+
+def salted_join(large: DataFrame, small: DataFrame, key: str, row_id: str, probe: DataFrame | None = None,
+                hot_share: float = HOT_SHARE) -> DataFrame:
+    """Left join ``large`` to ``small`` on ``key`` with the rows of hot keys spread over many tasks.
+
+    Rows whose key is hot or NULL get a salt from a hash of ``row_id``; the hot rows of ``small`` are
+    repeated once per salt. ``probe`` (default ``large``) is the frame whose rows decide which keys
+    are hot, such as the plain scan behind ``large``. The choice never changes the result.
     """
-    spark = large.sparkSession
-    threshold = hot_rows or int(spark.conf.get("furrow.hotKeyRows", str(HOT_KEY_ROWS)))
-    hot = (
-        (large if probe is None else probe).where(F.col(key).isNotNull())
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= threshold)
-        .select(key)
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
-    )
-    if not hot or len(hot) > MAX_HOT_KEYS:
-        return large.join(small, key, how)
-    keys = [r[key] for r in hot]
-    is_hot = F.col(key).isin(keys)
-    hot_side = F.broadcast(small.where(is_hot))
-    hot_part = large.where(is_hot).join(hot_side, key, how)
-    cold_part = large.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    counted = (large if probe is None else probe).select(key)
+    total = counted.agg(F.count(F.lit(1))).scalar()
+    hot = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    # At most 1 / hot_share rows, so they fit every task.
+    hot = F.broadcast(hot.where(F.col("_rows") >= total * hot_share).select(key, F.lit(True).alias("_hot")))
+    salt = F.pmod(F.xxhash64(row_id), F.lit(SALTS)).cast("int")
+    left = large.join(hot, key, "left").withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), salt).otherwise(0))
+    repeats = F.sequence(F.lit(0), F.when(F.col("_hot"), SALTS - 1).otherwise(0))
+    right = small.join(hot, key, "left").withColumn("_salt", F.explode(repeats))
+    return left.drop("_hot").join(right.drop("_hot"), [key, "_salt"], "left").drop("_salt")
 
 
 def batch_flags(land_prep_batches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.dates import calendar_week, calendar_year, iso_monday
 from furrow.functions.labels import HARVESTING
 from furrow.operators.filters import filter_action, filter_active
-from furrow.operators.joins import broadcast_if_small, crops_side, cycle_dimension, split_hot_join
+from furrow.operators.joins import crops_side, cycle_dimension, salted_join
 from furrow.operators.lines import distinct_lines
 from furrow.operators.stats import day_sessions, exact_median
 
@@ -176,23 +176,22 @@ def monthly_harvest(tables) -> DataFrame:
 def crop_harvest_lines(tables) -> DataFrame:
     """Harvest lines with their crop name: ``line_id, event_id, crop, start_date, total_yield``.
 
-    A line-level join; hot cycles are joined by broadcast (see ``split_hot_join``).
+    A line-level join; the lines of hot cycles are spread (see ``salted_join``).
     """
     harvest = filter_action(filter_active(tables.event_lines), HARVESTING)
-    return split_hot_join(harvest_lines(tables), cycle_crops(tables), "event_id", probe=harvest)
+    return salted_join(harvest_lines(tables), cycle_crops(tables), "event_id", "line_id", probe=harvest)
 
 
 def yield_outliers(tables, factor: int = 100) -> DataFrame:
     """Harvest lines whose yield is not positive or above ``factor`` times the crop's median.
 
     The median is exact, over the crop's positive yields (see ``exact_median``); the per-crop
-    medians are bounded by the crop list and joined back by broadcast after a size check.
+    medians, one row per crop name, are joined back.
     """
     lines = crop_harvest_lines(tables).where(F.col("total_yield").isNotNull())
     medians = exact_median(
         lines.where(F.col("total_yield") > 0), ["crop"], "total_yield", "crop_median", "decimal(28,4)"
     )
-    medians = broadcast_if_small(medians, 1_000_000)
     joined = lines.join(medians, lines["crop"].eqNullSafe(medians["crop"]), "left").drop(medians["crop"])
     reason = (
         F.when(F.col("total_yield") <= 0, "non_positive")
@@ -293,6 +292,6 @@ def stratified_line_sample(tables, fraction: float = 0.01, seed: int = 17) -> Da
     )
     kept = lines.where(F.col("_u") < fraction)
     first = lines.groupBy("crop").agg(F.min(F.struct("_u", "line_id")).alias("m")).select(F.col("m.line_id").alias("line_id"))
-    forced = lines.join(broadcast_if_small(first, 1_000_000), "line_id", "left_semi")
+    forced = lines.join(first, "line_id", "left_semi")
     both = kept.unionByName(forced).distinct()
     return both.select("line_id", "crop", "start_date", "total_yield")

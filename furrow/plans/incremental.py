@@ -50,7 +50,7 @@ class WeeklyActivityStore:
         return sorted(int(r["part"]) for r in self._progress().select("part").distinct().collect())
 
     def _latest_path(self) -> str | None:
-        rows = self._progress().orderBy(F.col("part").cast("long").desc(), F.col("run_id").desc()).limit(1).collect()
+        rows = self._progress().orderBy(F.col("run_id").desc()).limit(1).collect()
         return rows[0]["path"] if rows else None
 
     def current_groups(self) -> DataFrame | None:
@@ -75,7 +75,7 @@ class WeeklyActivityStore:
     def apply(self, tables, batch_lines: DataFrame, batch_id: int, as_of=None) -> bool:
         """Merge one batch of raw lines; returns False when the batch was already applied."""
         applied = self.applied_batches()
-        if batch_id in applied or (applied and batch_id < max(applied)):
+        if batch_id in applied:
             return False
         filtered = calendar_plans.calendar_line_filter(tables.replace(event_lines=batch_lines), as_of)
         fresh = filtered.distinct().join(self._seen_ids(applied), "line_id", "left_anti")

@@ -17,7 +17,7 @@ from furrow.functions.dates import (
 )
 from furrow.functions.labels import PLANTING, clearance_status
 from furrow.operators.filters import filter_action, filter_active
-from furrow.operators.joins import cycle_dimension, join_prep_batches, split_hot_join
+from furrow.operators.joins import cycle_dimension, join_prep_batches, salted_join
 from furrow.operators.lines import distinct_lines
 
 ACTIVITY_LINE_COLUMNS = [
@@ -29,13 +29,13 @@ ACTIVITY_LINE_COLUMNS = [
 def activity_lines(tables) -> DataFrame:
     """Every live line once, with partition label, area, crop, colour and date parts.
 
-    Lines cannot be summed first here, so the cycle join routes hot cycles (such as a perennial
-    crop with daily lines) through a broadcast of their few dimension rows.
+    Lines cannot be summed first here, so the cycle join spreads the lines of hot cycles (such as
+    a perennial crop with daily lines) over many tasks.
     """
     lines = filter_active(tables.event_lines).select(
         "line_id", "event_id", "start_date", "action_type", "total_yield"
     )
-    joined = split_hot_join(distinct_lines(lines), cycle_dimension(tables), "event_id", probe=lines)
+    joined = salted_join(distinct_lines(lines), cycle_dimension(tables), "event_id", "line_id", probe=lines)
     return joined.select(
         "line_id",
         "event_id",

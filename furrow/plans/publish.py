@@ -12,7 +12,7 @@ from furrow.operators.joins import cycle_dimension
 from furrow.plans import calendar as calendar_plans
 from furrow.plans import land_prep as land_prep_plans
 from furrow.plans import legend as legend_plans
-from furrow.sources.sinks import commit, new_run_id, write_output
+from furrow.sources.sinks import commit, new_run_id, read_written, write_output
 
 REPORTS = ("land_prep_report", "activity_calendar", "weekly_totals", "crop_legend")
 
@@ -69,20 +69,19 @@ def publish_reports(tables, as_of=None, target: str | None = None, fmt: str = "c
     """
     frames, persisted = report_frames(tables, as_of)
     spark = tables.event_lines.sparkSession
-    counts = {}
-    if target:
-        run_id = new_run_id()
-        written = []
-        for name in REPORTS:
-            headers = land_prep_plans.REPORT_HEADERS if name == "land_prep_report" else None
-            w = write_output(frames[name], target, name, run_id, fmt, headers=headers)
-            written.append(w)
-            reader = spark.read.option("header", True).csv if fmt == "csv" else spark.read.parquet
-            counts[name] = reader(w.path).count()
-        commit(spark, target, written)
-    else:
-        counts = {name: frames[name].count() for name in REPORTS}
-    for df in persisted:
-        df.unpersist()
+    try:
+        if target:
+            run_id = new_run_id()
+            written = []
+            for name in REPORTS:
+                headers = land_prep_plans.REPORT_HEADERS if name == "land_prep_report" else None
+                written.append(write_output(frames[name], target, name, run_id, fmt, headers=headers))
+            counts = {w.name: read_written(spark, w.path, fmt).count() for w in written}
+            commit(spark, target, written)
+        else:
+            counts = {name: frames[name].count() for name in REPORTS}
+    finally:
+        for df in persisted:
+            df.unpersist()
     rows = [(name, int(counts[name])) for name in REPORTS]
     return spark.createDataFrame(rows, "report string, row_count bigint")

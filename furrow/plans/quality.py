@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.labels import STANDARD_ACTIONS, block_label, name_key
-from furrow.operators.joins import split_hot_join
+from furrow.operators.joins import salted_join
 from furrow.operators.lines import distinct_lines
 from furrow.plans.legend import color_per_crop
 from furrow.functions.labels import fill_color
@@ -31,7 +31,7 @@ def line_checks(tables) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("copies")
     )
     known = tables.farm_events.select("event_id").distinct().withColumn("_known", F.lit(True))
-    checked = split_hot_join(per_line, known, "event_id", probe=tables.event_lines)
+    checked = salted_join(per_line, known, "event_id", "line_id", probe=tables.event_lines)
     rules = [
         F.when(F.col("copies") > 1, F.lit("repeated_line")),
         F.when(F.col("event_id").isNull() | F.col("_known").isNull(), F.lit("missing_cycle")),

@@ -28,6 +28,17 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
+# Written and read with these, every text comes back as it was: outer white space, quotes,
+# backslashes and line breaks included, and NULL apart from the empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def new_run_id() -> str:
     """A sortable, unique run id: UTC time to the microsecond plus a random suffix."""
@@ -64,7 +75,7 @@ def write_output(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -72,6 +83,11 @@ def write_output(
     return Written(name, run_id, path, fmt, part)
 
 
+def read_written(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Read one written version back."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+
+
 def commit(spark: SparkSession, root: str, written: list[Written]) -> None:
     """Make the written outputs visible, all at once, by appending their manifest rows."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -101,10 +117,7 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"no committed output {name} under {root}")
     frames = []
     for v in sorted(versions, key=lambda v: v["part"] or ""):
-        if v["fmt"] == "csv":
-            frames.append(spark.read.option("header", True).csv(v["path"]))
-        else:
-            frames.append(spark.read.parquet(v["path"]))
+        frames.append(read_written(spark, v["path"], v["fmt"]))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import duckdb
 import pytest
 
+from farm_data import scale_dir
 from furrow.session import build_session
 from furrow.sources.schemas import TABLE_NAMES
 from furrow.sources.tables import scan_tables
 
-# The date the report tests are run at.
-AS_OF = "2026-06-15"
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():

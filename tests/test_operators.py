@@ -94,24 +94,22 @@ def test_day_sessions(spark):
         prev = d
 
 
-def test_split_hot_join_equals_plain_join(spark):
-    from furrow.operators.joins import split_hot_join
+def test_salted_join_equals_plain_join(spark):
+    from furrow.operators.joins import salted_join
 
     rnd = random.Random(4)
     # One key holds most rows; some keys are missing on the small side; some keys are NULL.
     large = [(i, 1 if i % 3 else rnd.choice([2, 3, 4, None, 99])) for i in range(600)]
     small = [(1, "one"), (2, "two"), (3, "three"), (4, None)]
-    ldf = spark.createDataFrame(large, "id int, k int")
+    ldf = spark.createDataFrame(large, "i int, k int")
     sdf = spark.createDataFrame(small, "k int, v string")
     plain = Counter(tuple(r) for r in ldf.join(sdf, "k", "left").collect())
-    for hot_rows in (1, 50, 10_000):
-        split = Counter(tuple(r) for r in split_hot_join(ldf, sdf, "k", "left", hot_rows=hot_rows).collect())
-        assert split == plain, hot_rows
+    for share in (0.001, 0.1, 1.0):
+        salted = Counter(tuple(r) for r in salted_join(ldf, sdf, "k", "i", hot_share=share).collect())
+        assert salted == plain, share
     # Hot keys picked from another frame (here with extra copies of key 2) give the same rows.
     probe = ldf.unionByName(ldf.where("k = 2")).unionByName(ldf.where("k = 2"))
-    for hot_rows in (40, 400):
-        split = Counter(tuple(r) for r in split_hot_join(ldf, sdf, "k", "left", hot_rows=hot_rows, probe=probe).collect())
-        assert split == plain, hot_rows
+    assert Counter(tuple(r) for r in salted_join(ldf, sdf, "k", "i", probe=probe).collect()) == plain
 
 
 def test_rotation_order_with_a_hot_partition(spark):

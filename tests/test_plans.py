@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import AS_OF
+from farm_data import AS_OF
 from furrow.plans import calendar, harvest, land_prep, legend, lines
 
 
@@ -63,14 +63,7 @@ def test_lines_are_summed_before_the_cycle_join(tables_mid):
     assert "Aggregate [event_id" in below
 
 
-def test_hot_cycles_take_a_broadcast_join(spark, tables_mid):
-    """Below the hot-key threshold the line join is one plain join; above it, hot cycles are
-    joined by broadcast and the rest by the plain join, the two unioned."""
-    plain = plan_text(lines.activity_lines(tables_mid))
-    assert "Union" not in plain
-    spark.conf.set("furrow.hotKeyRows", "20")
-    try:
-        split = plan_text(lines.activity_lines(tables_mid))
-    finally:
-        spark.conf.unset("furrow.hotKeyRows")
-    assert "Union" in split and "BroadcastHashJoin" in split
+def test_hot_cycles_are_salted(tables_mid):
+    """The line join is one join on cycle and salt, with no second branch over the lines."""
+    text = plan_text(lines.activity_lines(tables_mid))
+    assert "Union" not in text and "_salt" in text

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from conftest import AS_OF
+from farm_data import AS_OF
 from fixture_tables import fixture_tables
 from furrow.plans import calendar, harvest, land_prep, legend, quality
 from furrow.sources.schemas import SCHEMAS

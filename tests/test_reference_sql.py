@@ -11,7 +11,7 @@ import inspect
 import pytest
 
 from compare import assert_same_rows
-from conftest import AS_OF, scale_dir
+from farm_data import AS_OF, scale_dir
 from furrow import jobs
 from furrow.plans.reference_sql import available, parameters, reference_sql
 
@@ -64,13 +64,3 @@ def test_ordered_outputs(spark, duck_mid):
     cal = jobs.activity_calendar(spark, scale_dir("sf0.01"), as_of=AS_OF).collect()
     keys = [((r["block_label"] is not None), r["block_label"] or "", r["year"], r["week"]) for r in cal]
     assert keys == sorted(keys)
-
-
-@pytest.mark.parametrize("name", ["activity_lines", "yield_outliers", "validate_event_lines"])
-def test_hot_cycles_split_off(spark, duck_mid, name):
-    """With a low hot-key threshold the busiest cycles take the broadcast path; results stay equal."""
-    spark.conf.set("furrow.hotKeyRows", "500")
-    try:
-        assert_same_rows(run_job(spark, name, scale_dir("sf0.01")), duck_mid, statement(name))
-    finally:
-        spark.conf.unset("furrow.hotKeyRows")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import AS_OF, scale_dir
+from farm_data import AS_OF, scale_dir
 from furrow import jobs
 from furrow.sources.sinks import commit, new_run_id, read_output, write_output
 from furrow.plans import history
@@ -65,3 +65,30 @@ def test_backfill_resumes_and_reruns(spark, tables_small):
 def test_missing_output_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         read_output(spark, scratch(), "nothing")
+
+
+def test_csv_keeps_every_text_exactly(spark):
+    root = scratch()
+    # Names made up for the test.
+    names = [" Okra ", "", None, 'say "hi"', "back\\slash", "two\nlines", "comma, name", "Okra"]
+    df = spark.createDataFrame(list(enumerate(names)), "k int, crop string")
+    commit(spark, root, [write_output(df, root, "legend", new_run_id(), "csv")])
+    assert {int(r["k"]): r["crop"] for r in read_output(spark, root, "legend").collect()} == dict(enumerate(names))
+
+
+def test_batches_apply_in_any_order(spark, tables_small):
+    from furrow.plans.incremental import WeeklyActivityStore
+
+    lines = tables_small.event_lines
+    halves = [lines.where(f"pmod(xxhash64(line_id), 2) = {i}") for i in range(2)]
+    stores = [WeeklyActivityStore(spark, scratch()) for _ in range(2)]
+    for store, order in zip(stores, ([0, 1], [1, 0])):
+        assert [store.apply(tables_small, halves[i], i, AS_OF) for i in order] == [True, True]
+        assert not store.apply(tables_small, halves[0], 0, AS_OF)
+    assert Counter(map(tuple, stores[0].current().collect())) == Counter(map(tuple, stores[1].current().collect()))
+
+
+def test_every_year_gets_its_columns(spark):
+    from furrow.operators.calendar import year_list
+
+    assert year_list(spark.range(1000, 2000).selectExpr("CAST(id AS INT) AS year")) == list(range(1000, 2000))

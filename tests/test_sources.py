@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import scale_dir
+from farm_data import scale_dir
 from furrow import jobs
 from furrow.sources.schemas import SCHEMAS, TABLE_NAMES
 from furrow.sources.tables import ParquetSource, conform, scan_query, scan_tables
