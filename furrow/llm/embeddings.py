@@ -43,9 +43,11 @@ class ProductCode:
         first, second = unit[:, :split] @ self.halves[0], unit[:, split:] @ self.halves[1]
         result = []
         for a, b in zip(first, second):
-            rows = np.flatnonzero(a >= self.least - b.max())
-            columns = np.flatnonzero(b >= self.least - a.max())
-            i, j = np.nonzero(a[rows, None] + b[columns] >= self.least)
+            # A vector far from all directions, as short ones can be, joins those near its best.
+            least = min(self.least, 0.9 * (a.max() + b.max()))
+            rows = np.flatnonzero(a >= least - b.max())
+            columns = np.flatnonzero(b >= least - a.max())
+            i, j = np.nonzero(a[rows, None] + b[columns] >= least)
             result.append(rows[i] * self.codewords + columns[j])
         return result
 
