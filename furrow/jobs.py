@@ -20,7 +20,7 @@ from furrow.plans import incremental as incremental_plans
 from furrow.plans import publish as publish_plans
 from furrow.plans import quality as quality_plans
 from furrow.session import checkpoint_root
-from furrow.sources.sinks import commit, new_run_id, read_output, write_output
+from furrow.sources.sinks import commit, new_run_id, publish, read_output, read_written, write_output
 from furrow.sources.tables import FarmTables, scan_query, scan_tables
 
 
@@ -29,9 +29,16 @@ def land_prep_report(spark: SparkSession, source, as_of=None, days: int = 7) ->
     return land_prep_plans.land_prep_report(scan_tables(spark, source), as_of, days)
 
 
-def land_prep_sheet(spark: SparkSession, source, as_of=None, days: int = 7) -> DataFrame:
-    """Land-preparation rows with the status cell's colours."""
-    return land_prep_plans.land_prep_sheet(scan_tables(spark, source), as_of, days)
+def land_prep_sheet(spark: SparkSession, source, as_of=None, days: int = 7, target: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Land-preparation rows with the status cell's colours.
+
+    With ``target`` the report is written there under its export headings.
+    """
+    tables = scan_tables(spark, source)
+    if target:
+        report = land_prep_plans.land_prep_report(tables, as_of, days)
+        publish(spark, target, {"land_prep_sheet": report.toDF(*land_prep_plans.REPORT_HEADERS)}, fmt)
+    return land_prep_plans.land_prep_sheet(tables, as_of, days)
 
 
 def report_column_widths(spark: SparkSession, source, as_of=None, days: int = 7) -> DataFrame:
@@ -89,14 +96,25 @@ def calendar_header_spans(spark: SparkSession, source, as_of=None) -> DataFrame:
     return calendar_plans.calendar_header_spans(scan_tables(spark, source), as_of)
 
 
-def calendar_wide_map(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """One row per calendar label plus Total, with the shown cells in a map."""
+def calendar_wide_map(spark: SparkSession, source, as_of=None, target: str | None = None, fmt: str = "csv") -> DataFrame:
+    """One row per calendar label plus Total, with the shown cells in a map.
+
+    With ``target`` the wide sheet is written there (see ``calendar_sheet_wide``).
+    """
+    if target:
+        calendar_sheet_wide(spark, source, as_of, target, fmt)
     return calendar_plans.calendar_wide_map(scan_tables(spark, source), as_of)
 
 
-def calendar_sheet_wide(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """The wide calendar sheet: one column per week."""
-    return calendar_plans.calendar_sheet_wide(scan_tables(spark, source), as_of)
+def calendar_sheet_wide(spark: SparkSession, source, as_of=None, target: str | None = None, fmt: str = "csv") -> DataFrame:
+    """The wide calendar sheet: one column per week.
+
+    With ``target`` it is written there in sheet order, under BLOCKS, AREA and the weeks.
+    """
+    wide = calendar_plans.calendar_sheet_wide(scan_tables(spark, source), as_of)
+    if target:
+        publish(spark, target, {"calendar_sheet": calendar_plans.calendar_sheet_export(wide)}, fmt)
+    return wide
 
 
 def calendar_column_widths(spark: SparkSession, source, as_of=None) -> DataFrame:
@@ -181,6 +199,14 @@ def smoothed_weekly_harvest(spark: SparkSession, source, alpha: float = 0.3) ->
     """Exponentially smoothed weekly harvest per crop."""
     return harvest_plans.smoothed_weekly_harvest(scan_tables(spark, source), alpha)
 
+def crop_picking_curve(spark: SparkSession, source) -> DataFrame:
+    """Share of each crop's harvest per week after planting."""
+    return harvest_plans.crop_picking_curve(scan_tables(spark, source))
+
+def harvest_reporting_completeness(spark: SparkSession, source) -> DataFrame:
+    """Share of each week's harvest known after each number of weeks."""
+    return harvest_plans.harvest_reporting_completeness(scan_tables(spark, source))
+
 def approx_yield_quantiles_by_crop(spark: SparkSession, source, accuracy: int = 10_000) -> DataFrame:
     """Approximate yield quantiles per crop."""
     return harvest_plans.approx_yield_quantiles_by_crop(scan_tables(spark, source), accuracy)
@@ -201,6 +227,18 @@ def crop_rotation_history(spark: SparkSession, source) -> DataFrame:
     """Cycles per partition in planting order with the preceding crop."""
     return cycle_plans.crop_rotation_history(scan_tables(spark, source))
 
+def crop_sequence_yield(spark: SparkSession, source) -> DataFrame:
+    """Yield per area of each crop after each preceding crop."""
+    return cycle_plans.crop_sequence_yield(scan_tables(spark, source))
+
+def duplicate_cycle_candidates(spark: SparkSession, source, max_days: int = 7) -> DataFrame:
+    """Pairs of cycles that were probably entered twice."""
+    return cycle_plans.duplicate_cycle_candidates(scan_tables(spark, source), max_days)
+
+def partition_fallow_periods(spark: SparkSession, source) -> DataFrame:
+    """Free stretches of days between the cycles of each partition."""
+    return cycle_plans.partition_fallow_periods(scan_tables(spark, source))
+
 def cycle_stage_snapshot(spark: SparkSession, source, as_of=None) -> DataFrame:
     """The stage each cycle has reached on a day."""
     return cycle_plans.cycle_stage_snapshot(scan_tables(spark, source), as_of)
@@ -245,13 +283,32 @@ def readiness_by_block(spark: SparkSession, source) -> DataFrame:
     """Ready and not-ready preparation batches per block."""
     return cycle_plans.readiness_by_block(scan_tables(spark, source))
 
-def validate_event_lines(spark: SparkSession, source) -> DataFrame:
-    """Lines breaking basic rules, one row per line and rule."""
-    return quality_plans.validate_event_lines(scan_tables(spark, source))
+def validate_event_lines(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Lines breaking basic rules, one row per line and rule.
 
-def dedupe_event_lines(spark: SparkSession, source) -> DataFrame:
-    """Each activity line once, as stored."""
-    return quality_plans.dedupe_event_lines(scan_tables(spark, source))
+    With ``target`` the quarantined lines with their reasons, the accepted lines and the counts per
+    reason are written there and committed together.
+    """
+    tables = scan_tables(spark, source)
+    if not target:
+        return quality_plans.validate_event_lines(tables)
+    run_id = new_run_id()
+    quarantine = write_output(quality_plans.quarantined_lines(tables), target, "quarantined_lines", run_id)
+    found = read_written(spark, quarantine.path, quarantine.fmt)
+    commit(spark, target, [
+        quarantine,
+        write_output(quality_plans.accepted_lines(tables), target, "accepted_lines", run_id),
+        write_output(quality_plans.validation_counts(found), target, "validation_counts", run_id),
+    ])
+    return found.select("line_id", "reason", "copies")
+
+def dedupe_event_lines(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Each activity line once, as stored; with ``target``, written there in place of the last version."""
+    lines = quality_plans.dedupe_event_lines(scan_tables(spark, source))
+    if not target:
+        return lines
+    publish(spark, target, {"event_lines": lines})
+    return read_output(spark, target, "event_lines")
 
 def referential_integrity_report(spark: SparkSession, source) -> DataFrame:
     """Missing and dangling references per schema link."""
@@ -349,7 +406,7 @@ def calendar_snapshot_merge(spark: SparkSession, source, as_of_dates=(), target:
 
 
 def readiness_prediction(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """Probability that recent preparation batches leave the land ready, from past batches."""
+    """Probability that the land of each cycle with an upcoming planting will be ready."""
     return model_plans.readiness_prediction(scan_tables(spark, source), as_of)
 
 

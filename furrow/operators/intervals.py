@@ -38,7 +38,7 @@ def overlap_profile(spans: DataFrame, key: str, start: str = "span_start", end:
     starts = swept.where(F.col("kind") == 0).withColumn("_before", F.col("_after") - F.col("n"))
     return starts.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("spans"),
-        F.sum(F.col("n") * F.col("_before") + F.col("n") * (F.col("n") - 1) / 2).cast("bigint").alias("overlap_pairs"),
+        F.sum(F.expr("n * _before + n * (n - 1) div 2")).cast("bigint").alias("overlap_pairs"),
         F.max("_after").cast("bigint").alias("max_concurrent"),
     )
 

@@ -220,6 +220,12 @@ def calendar_sheet_wide(tables, as_of=None, parts: CalendarParts | None = None)
     )
 
 
+def calendar_sheet_export(wide: DataFrame) -> DataFrame:
+    """The wide sheet as exported: headings BLOCKS and AREA, labels in order and the Total row last."""
+    ordered = wide.orderBy("is_total", F.col("block_label").asc_nulls_first()).drop("is_total")
+    return ordered.toDF("BLOCKS", "AREA", *ordered.columns[2:])
+
+
 def calendar_column_widths(tables, as_of=None, parts: CalendarParts | None = None) -> DataFrame:
     """Display width of every sheet column: its longest text (header included) plus 2."""
     parts = parts or calendar_parts(tables, as_of)

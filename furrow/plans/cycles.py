@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import as_of_column, calendar_week, calendar_year, iso_monday
-from furrow.functions.labels import HARVESTING, NURSERY, PLANTING, STANDARD_ACTIONS, UPROOTING, clearance_status
+from furrow.functions.labels import HARVESTING, NURSERY, PLANTING, STANDARD_ACTIONS, UPROOTING, block_label, clearance_status
 from furrow.operators.filters import filter_action, filter_active
 from furrow.operators.intervals import days_per_year, merge_spans, overlap_profile
 from furrow.operators.joins import crops_side, cycle_dimension
 from furrow.operators.lines import distinct_lines
 from furrow.operators.stats import day_ordered_positions, exact_median
-from furrow.plans.harvest import cycle_crops
+from furrow.plans.harvest import cycle_crops, harvest_lines
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -82,6 +82,41 @@ def crop_rotation_history(tables) -> DataFrame:
     )
 
 
+def crop_sequence_yield(tables) -> DataFrame:
+    """Harvest per area of each crop after each preceding crop on the same partition.
+
+    Counts cycles with a preceding cycle, at least one harvest line and a partition with an area.
+    """
+    rotations = crop_rotation_history(tables).where(F.col("seq") > 1)
+    zero = F.lit(0).cast(SUM_TYPE)
+    harvest = harvest_lines(tables).groupBy("event_id").agg(F.sum(F.coalesce("total_yield", zero)).alias("y"))
+    areas = tables.company_map.where(F.col("area") > 0).select(F.col("id").alias("partition_id"), "area")
+    out = rotations.join(harvest, "event_id").join(areas, "partition_id").groupBy("previous_crop", "crop").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cycles"),
+        F.sum("area").cast(SUM_TYPE).alias("total_area"),
+        F.sum("y").cast(SUM_TYPE).alias("total_yield"),
+    )
+    return out.withColumn("yield_per_area", F.col("total_yield").cast("double") / F.col("total_area").cast("double"))
+
+
+def duplicate_cycle_candidates(tables, max_days: int = 7) -> DataFrame:
+    """Pairs of cycles of one crop on one partition planted at most ``max_days`` apart.
+
+    Planting days are cut into stretches of ``max_days``; the later cycle of a pair meets only those
+    planted in its own stretch or the one before, so a crop's distant cycles are never compared.
+    """
+    cycles = planted_cycles(tables).where(F.col("crop_id").isNotNull())
+    stretch = F.floor(F.unix_date("planted_on") / max(1, max_days))
+    earlier = cycles.select("partition_id", "crop_id", F.col("event_id").alias("a"), F.col("planted_on").alias("a_day"), stretch.alias("stretch"))
+    later = cycles.select("partition_id", "crop_id", F.col("event_id").alias("b"), F.col("planted_on").alias("b_day"),
+                          F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    apart = F.datediff("b_day", "a_day")
+    pairs = earlier.join(later, ["partition_id", "crop_id", "stretch"]).where(
+        apart.between(0, max_days) & ((apart > 0) & (F.col("a") != F.col("b")) | (F.col("a") < F.col("b"))))
+    return pairs.select(F.least("a", "b").alias("event_id"), F.greatest("a", "b").alias("other_event_id"),
+                        "partition_id", "crop_id", apart.alias("days_apart"))
+
+
 def _label_and_crop(tables) -> DataFrame:
     dims = cycle_dimension(tables, with_crop=False).select("event_id", "block_label")
     return dims.join(cycle_crops(tables), "event_id", "left")
@@ -149,6 +184,19 @@ def partition_utilization_by_year(tables) -> DataFrame:
     )
 
 
+def partition_fallow_periods(tables) -> DataFrame:
+    """Stretches of days in which a partition lay free between its crop cycles."""
+    ordered = Window.partitionBy("partition_id").orderBy("span_start")
+    gaps = merge_spans(cycle_spans(tables), "partition_id").select(
+        "partition_id",
+        F.date_add(F.lag("span_end").over(ordered), 1).alias("free_from"),
+        F.date_sub("span_start", 1).alias("free_to"),
+    ).withColumn("free_days", F.datediff("free_to", "free_from") + 1).where("free_days > 0")
+    labels = tables.company_map.join(tables.farm_blocks.select("block_id", "block_name"), "block_id", "left").select(
+        F.col("id").alias("partition_id"), block_label("block_name", "partition_name").alias("block_label"))
+    return gaps.join(labels, "partition_id", "left").select("partition_id", "block_label", "free_from", "free_to", "free_days")
+
+
 def prep_batch_lead_time(tables) -> DataFrame:
     """Days each preparation batch came before its cycle's first live planting."""
     plantings = filter_action(filter_active(tables.event_lines), PLANTING)

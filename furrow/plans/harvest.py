@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import calendar_week, calendar_year, iso_monday
-from furrow.functions.labels import HARVESTING
+from furrow.functions.labels import HARVESTING, PLANTING
 from furrow.operators.filters import filter_action, filter_active
 from furrow.operators.joins import crops_side, cycle_dimension, salted_join
 from furrow.operators.lines import distinct_lines
@@ -266,6 +266,46 @@ def smoothed_weekly_harvest(tables, alpha: float = 0.3) -> DataFrame:
     )
 
 
+def crop_picking_curve(tables) -> DataFrame:
+    """How each crop's harvest spreads over the whole weeks after its cycles' first planting.
+
+    Lines are summed per cycle and week before the crop is joined; a crop's window then holds one
+    row per week. Harvest dated before the planting, or without one, is left out.
+    """
+    plantings = filter_action(filter_active(tables.event_lines), PLANTING)
+    first = plantings.groupBy("event_id").agg(F.min("start_date").alias("planted_on"))
+    daily = _by_cycle(harvest_lines(tables), ["start_date"], [F.sum(F.coalesce("total_yield", _zero())).alias("y")])
+    days_after = F.datediff("start_date", "planted_on")
+    weekly = daily.join(first, "event_id").where(days_after >= 0).groupBy(
+        "event_id", F.floor(days_after / 7).cast("int").alias("weeks_after")).agg(F.sum("y").alias("y"))
+    curve = with_crop(weekly, tables).groupBy("crop", "weeks_after").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cycles"), F.sum("y").cast(SUM_TYPE).alias("total_yield"))
+    total = F.sum("total_yield").over(Window.partitionBy("crop")).cast("double")
+    return curve.withColumn("yield_share", F.when(total != 0, F.col("total_yield").cast("double") / total))
+
+
+def harvest_reporting_completeness(tables) -> DataFrame:
+    """How much of each week's harvest had been keyed in after how many weeks.
+
+    Lines keyed ahead of their week count as lag 0. The running window of a week holds one row per lag.
+    """
+    lines = filter_action(filter_active(tables.event_lines), HARVESTING)
+    lines = lines.where(F.col("start_date").isNotNull() & F.col("recorded_at").isNotNull())
+    lines = distinct_lines(lines.select("line_id", "start_date", "recorded_at", "total_yield"))
+    lines = lines.withColumn("week_start", iso_monday("start_date"))
+    late = F.datediff(iso_monday(F.to_date("recorded_at")), "week_start") / 7
+    per_lag = lines.groupBy("week_start", F.greatest(late, F.lit(0)).cast("int").alias("lag_weeks")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_lines"), F.sum(F.coalesce("total_yield", _zero())).alias("_y"))
+    week = Window.partitionBy("week_start")
+    known = week.orderBy("lag_weeks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_lag.select(
+        "week_start", "lag_weeks", "new_lines",
+        F.sum("new_lines").over(known).alias("known_lines"),
+        F.sum("_y").over(known).cast(SUM_TYPE).alias("known_yield"),
+        (F.sum("new_lines").over(known) / F.sum("new_lines").over(week)).alias("known_share"),
+    )
+
+
 def approx_yield_quantiles_by_crop(tables, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of yield per harvest line, per crop.
 

@@ -54,6 +54,11 @@ def accepted_lines(tables) -> DataFrame:
     return distinct_lines(tables.event_lines).join(checks.select("line_id"), "line_id", "left_semi")
 
 
+def quarantined_lines(tables) -> DataFrame:
+    """Lines as stored with each rule they break and their number of copies."""
+    return distinct_lines(tables.event_lines).join(validate_event_lines(tables), "line_id")
+
+
 def validation_counts(quarantine: DataFrame) -> DataFrame:
     """Quarantined lines per rule."""
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))

@@ -95,6 +95,12 @@ def commit(spark: SparkSession, root: str, written: list[Written]) -> None:
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_manifest")
 
 
+def publish(spark: SparkSession, root: str, outputs: dict[str, DataFrame], fmt: str = "parquet") -> None:
+    """Write several outputs and make them visible together, replacing their earlier versions."""
+    run_id = new_run_id()
+    commit(spark, root, [write_output(df, root, name, run_id, fmt) for name, df in outputs.items()])
+
+
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """All committed outputs under ``root`` (empty when nothing was committed yet)."""
     try:
