@@ -9,6 +9,9 @@ perennial cycle with near-daily harvests is a few hundred rows by the time it is
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -235,35 +238,23 @@ def yield_projection_vs_actual(tables) -> DataFrame:
 def smoothed_weekly_harvest(tables, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed weekly harvest per crop over a dense series of weeks.
 
-    Each crop's weekly sums (one per harvested week, bounded by the calendar span) are folded in
-    week order with ``aggregate``: the first week's value, then
-    ``alpha * total + (1 - alpha) * previous``. Weeks without lines count as 0.
+    Each week is ``alpha * total + (1 - alpha) * previous``, the first one its own total; weeks without
+    lines count as 0. A crop's task holds one sum per week, so it is bounded by the calendar.
     """
-    weekly = weekly_crop_harvest(tables)
-    per_crop = weekly.groupBy("crop").agg(
-        F.min("week_start").alias("first"),
-        F.max("week_start").alias("last"),
-        F.map_from_entries(F.collect_list(F.struct("week_start", "total_yield"))).alias("totals"),
-    )
-    weeks = F.sequence(F.col("first"), F.col("last"), F.expr("INTERVAL 7 DAYS"))
-    series = F.transform(weeks, lambda d: F.struct(d.alias("week_start"), F.coalesce(F.try_element_at(F.col("totals"), d), _zero()).alias("total_yield")))
-    init = F.array().cast("array<double>")
-
-    def step(acc, x):
-        prev = F.element_at(acc, -1)
-        value = x["total_yield"].cast("double")
-        nxt = F.when(F.size(acc) == 0, value).otherwise(F.lit(alpha) * value + F.lit(1 - alpha) * prev)
-        return F.concat(acc, F.array(nxt))
-
-    with_series = per_crop.select("crop", series.alias("series"))
-    smoothed = with_series.select("crop", "series", F.aggregate("series", init, step).alias("smoothed"))
-    zipped = smoothed.select("crop", F.explode(F.arrays_zip("series", "smoothed")).alias("z"))
-    return zipped.select(
-        "crop",
-        F.col("z.series.week_start").alias("week_start"),
-        F.col("z.series.total_yield").cast(SUM_TYPE).alias("total_yield"),
-        F.col("z.smoothed").alias("smoothed"),
-    )
+    def smooth(weekly):
+        import pandas as pd
+
+        totals = dict(zip(weekly["week_start"], weekly["total_yield"]))
+        week, last, value, rows = min(totals), max(totals), None, []
+        while week <= last:
+            total = totals.get(week, Decimal(0))
+            value = float(total) if value is None else alpha * float(total) + (1 - alpha) * value
+            rows.append((weekly["crop"].iloc[0], week, total, value))
+            week += dt.timedelta(days=7)
+        return pd.DataFrame(rows, columns=["crop", "week_start", "total_yield", "smoothed"])
+
+    return weekly_crop_harvest(tables).groupBy("crop").applyInPandas(
+        smooth, f"crop string, week_start date, total_yield {SUM_TYPE}, smoothed double")
 
 
 def crop_picking_curve(tables) -> DataFrame:
@@ -325,13 +316,13 @@ def stratified_line_sample(tables, fraction: float = 0.01, seed: int = 17) -> Da
     """A reproducible sample of harvest lines: each kept with probability ``fraction``, plus the
     lowest-draw line of any crop that would otherwise have none.
 
-    The draw is a hash of (line id, seed), so it does not depend on partitioning or retries.
+    The draw is a hash of (line id, seed), so it does not depend on partitioning or retries. It comes
+    before the crop is joined: only drawn lines and each cycle's lowest one are joined.
     """
-    lines = crop_harvest_lines(tables).withColumn(
-        "_u", (F.abs(F.xxhash64(F.col("line_id"), F.lit(seed))) % F.lit(1 << 53)).cast("double") / float(1 << 53)
-    )
-    kept = lines.where(F.col("_u") < fraction)
-    first = lines.groupBy("crop").agg(F.min(F.struct("_u", "line_id")).alias("m")).select(F.col("m.line_id").alias("line_id"))
-    forced = lines.join(first, "line_id", "left_semi")
-    both = kept.unionByName(forced).distinct()
-    return both.select("line_id", "crop", "start_date", "total_yield")
+    draw = (F.abs(F.xxhash64(F.col("line_id"), F.lit(seed))) % F.lit(1 << 53)).cast("double") / float(1 << 53)
+    lines = harvest_lines(tables).withColumn("_u", draw)
+    drawn = lines.where(F.col("_u") < fraction)
+    kept = salted_join(drawn, cycle_crops(tables), "event_id", "line_id", probe=drawn)
+    lowest = lines.groupBy("event_id").agg(F.min(F.struct("_u", "line_id", "start_date", "total_yield")).alias("m"))
+    forced = with_crop(lowest, tables).groupBy("crop").agg(F.min("m").alias("m")).select("m.line_id", "crop", "m.start_date", "m.total_yield")
+    return kept.select("line_id", "crop", "start_date", "total_yield").unionByName(forced).distinct()
