@@ -227,18 +227,24 @@ def calendar_sheet_export(wide: DataFrame) -> DataFrame:
 
 
 def calendar_column_widths(tables, as_of=None, parts: CalendarParts | None = None) -> DataFrame:
-    """Display width of every sheet column: its longest text (header included) plus 2."""
+    """Display width of every sheet column: its longest text (header included) plus 2.
+
+    Only occupied cells and the weekly totals are measured, so the dense calendar is never built.
+    """
     parts = parts or calendar_parts(tables, as_of)
-    rows = calendar_with_totals(tables, as_of, parts)
-    per_week = rows.groupBy("year", "week").agg(
-        F.max(F.char_length(shown_value("cell_text", "cell_yield"))).alias("longest")
+    w = F.col("winner")
+    shown = shown_value(cell_text(w["action_type"], w["crop"]), cell_yield(w["action_type"], w["total_yield"]))
+    cells = parts.per_label.select(F.explode("cells").alias("slot", "winner")).select(
+        F.floor(F.col("slot") / 100).cast("int").alias("year"), (F.col("slot") % 100).cast("int").alias("week"), shown.alias("text")
     )
+    totals = weekly_totals(tables, as_of, parts).select("year", "week", F.col("total_yield").cast("string").alias("text"))
+    per_week = cells.unionByName(totals).groupBy("year", "week").agg(F.max(F.char_length("text")).alias("longest"))
     columns = calendar_week_columns(tables, as_of, parts)
     weeks = columns.join(per_week, ["year", "week"], "left").select(
         "col_position",
         (F.greatest(F.char_length("week_header"), F.coalesce("longest", F.lit(0))) + 2).cast("int").alias("width"),
     )
-    firsts = rows.groupBy().agg(
+    firsts = parts.per_label.groupBy().agg(
         F.max(F.char_length("block_label")).alias("label_len"),
         F.max(F.char_length(F.col("area").cast("string"))).alias("area_len"),
     )
