@@ -42,6 +42,9 @@ NOTICES = (
         "redistribution and use in source and binary forms with or without modification are permitted",
         "redistribution and use in source and binary forms",
     ),
+    Notice("bsd", "bsd license", "bsd license"),
+    Notice("bsd", "bsd 2 clause", "bsd 2 clause"),
+    Notice("bsd", "bsd 3 clause", "bsd 3 clause"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("cc0", "cc0 1 0 universal public domain dedication", "public domain dedication"),
@@ -50,12 +53,14 @@ NOTICES = (
         "permission to use copy modify and or distribute this software for any purpose with or without fee",
         "distribute this software for any purpose with or without fee",
     ),
+    Notice("isc", "isc license", "isc license"),
     Notice("lgpl", "gnu lesser general public license", "lesser general public license"),
     Notice(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
         "permission is hereby granted free of charge",
     ),
+    Notice("mit", "mit license", "mit license"),
     Notice("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
     Notice(
         "unlicense",

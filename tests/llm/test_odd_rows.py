@@ -32,6 +32,20 @@ def test_operators_take_odd_documents(spark, docs):
     assert quality.text_measures(docs).count() == count
 
 
+def test_short_declarations_name_their_license(spark):
+    texts = {
+        "Some code. Released under the MIT License.": "mit",
+        "MIT license": "mit",
+        "This file is under the BSD license, see there.": "bsd",
+        "BSD 3-Clause License": "bsd",
+        "ISC License": "isc",
+        "A license to fish near MIT": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {row.doc_id: ",".join({match.label for match in row.notices}) for row in found} == dict(enumerate(texts.values()))
+    assert all(max(match.coverage for match in row.notices) == 1 for row in found if row.notices)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [1.0, None]), (7, [1.0, 0.0, 0.0]), (8, [1.0, 0.0])]
     got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
