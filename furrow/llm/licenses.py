@@ -1,15 +1,17 @@
 """Licence notices in texts, found through a positional index of their rarest words.
 
 Every notice has a key phrase that must stand in a text word for word. The index holds, per notice,
-the key phrase's word with the highest inverse document frequency over all notices, with its place.
-A text's words are looked up there; each hit fixes where the notice would begin, the words around it
-are compared at the same relative places, and the key phrase is verified.
+the key phrase's words with the highest inverse document frequency over all notices, with their
+places. A text's words are looked up there, and each hit fixes where the notice would begin. Only
+where all rare words of a notice agree on its beginning is the key phrase verified, and the words
+around it are compared at the same relative places.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Runs of digits, letters and all characters beyond ASCII, in lower-cased text.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words of each key phrase that are indexed, or all of a shorter one.
+RARE_WORDS = 3
 
 
 class Notice(NamedTuple):
@@ -70,16 +74,20 @@ NOTICES = (
 )
 
 
-def rare_word_index(notices: tuple[Notice, ...]) -> dict[str, list[tuple[int, int]]]:
-    """Postings (notice, place in it) of each notice's rarest key word; ties go to the earlier word."""
+def rare_word_index(notices: tuple[Notice, ...]) -> list[dict[str, list[tuple[int, int]]]]:
+    """Postings (notice, place in it) of the notices' rarest key words, then of their second rarest and so on.
+
+    Ties go to the earlier word. A key phrase with fewer words has its last one in the further postings too.
+    """
     seen = Counter(word for notice in notices for word in set(notice.words.split()))
-    index: dict[str, list[tuple[int, int]]] = {}
+    index: list[dict[str, list[tuple[int, int]]]] = [{} for _ in range(RARE_WORDS)]
     for number, notice in enumerate(notices):
         words, key = notice.words.split(), notice.key.split()
         start = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        rarity = [math.log(len(notices) / seen[word]) for word in key]
-        place = start + rarity.index(max(rarity))
-        index.setdefault(words[place], []).append((number, place))
+        places = sorted(range(start, start + len(key)), key=lambda place: -math.log(len(notices) / seen[words[place]]))
+        for rank, postings in enumerate(index):
+            place = places[min(rank, len(places) - 1)]
+            postings.setdefault(words[place], []).append((number, place))
     return index
 
 
@@ -110,19 +118,29 @@ def find_notices(words: Column, notices: tuple[Notice, ...]) -> Column:
     """
     index = rare_word_index(notices)
     known = _literal_notices(notices)
-    postings = F.create_map(*(
-        part
-        for word, places in index.items()
-        for part in (F.lit(word), F.array(*(F.struct(F.lit(n).alias("notice"), F.lit(p).alias("place")) for n, p in places)))
-    ))
     rare = F.filter(
-        F.transform(words, lambda word, i: F.when(word.isin(*index), F.struct(word.alias("word"), i.alias("at")))),
+        F.transform(words, lambda word, i: F.when(word.isin(*set().union(*index)), F.struct(word.alias("word"), i.alias("at")))),
         lambda hit: hit.isNotNull(),
     )
-    begins = F.flatten(F.transform(rare, lambda hit: F.transform(
-        postings[hit["word"]],
-        lambda posting: F.struct(F.get(known, posting["notice"]).alias("notice"), (hit["at"] - posting["place"]).alias("begin")),
-    )))
+
+    def implied(hits: Column, postings: dict[str, list[tuple[int, int]]]) -> Column:
+        """Notices and their beginnings as single numbers, begin * len(notices) + notice."""
+        steps = F.create_map(*(
+            part
+            for word, places in postings.items()
+            for part in (F.lit(word), F.array(*(F.lit(number - place * len(notices)) for number, place in places)))
+        ))
+        return F.flatten(F.transform(
+            F.filter(hits, lambda hit: hit["word"].isin(*postings)),
+            lambda hit: F.transform(steps[hit["word"]], lambda step: hit["at"] * len(notices) + step),
+        ))
+
+    # One element, so that the hits are looked up once for all postings.
+    agreed = F.flatten(F.transform(F.array(rare), lambda hits: reduce(F.array_intersect, (implied(hits, postings) for postings in index))))
+    begins = F.transform(agreed, lambda number: F.struct(
+        F.get(known, F.pmod(number, F.lit(len(notices)))).alias("notice"),
+        F.floor(number / len(notices)).cast("int").alias("begin"),
+    ))
 
     def key_stands(found: Column) -> Column:
         start = found["begin"] + found["notice"]["key_start"]

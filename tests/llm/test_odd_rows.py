@@ -46,6 +46,13 @@ def test_short_declarations_name_their_license(spark):
     assert all(max(match.coverage for match in row.notices) == 1 for row in found if row.notices)
 
 
+def test_notices_are_indexed_by_several_rare_words():
+    index = licenses.rare_word_index(licenses.NOTICES)
+    for number, notice in enumerate(licenses.NOTICES):
+        found = {word for postings in index for word, places in postings.items() for own, _ in places if own == number}
+        assert found <= set(notice.key.split()) and len(found) == min(3, len(notice.key.split()))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [1.0, None]), (7, [1.0, 0.0, 0.0]), (8, [1.0, 0.0])]
     got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
