@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
@@ -32,7 +33,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
-FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
+FURNITURE = frozenset("nav header footer aside menu dialog button".split())
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -40,6 +41,21 @@ FURNITURE_NAMES = frozenset(
     "newsletter notice notices notification pagination popup promo promotion related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names that say what a page has or allows, not what the element is.
+STATES = re.compile(r"(?:with|without|has|no)[_-].*|comments?[_-](?:open|closed)")
+# Names of lists whose entries are often articles themselves.
+LISTS_OF_ARTICLES = frozenset("comment comments related".split())
+# Elements that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements that end open ones before them in the same list or table.
+ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+LISTS = frozenset("ul ol menu dir dl table".split())
+
+# What an element holds: an article, the page's main element or first article, a page's heading or navigation.
+ANY_ARTICLE, MAIN_ARTICLE, PAGE_PARTS = 1, 2, 4
 
 
 @dataclass
@@ -123,30 +139,94 @@ def is_main_text(features: tuple[float, ...]) -> bool:
     return node
 
 
-def _kind(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element opens an article and whether it opens page furniture."""
-    names = {part for found in NAMES.findall(attributes) for part in re.split(r"[\s_-]+", "".join(found).lower())} if attributes else set()
-    return tag in ARTICLE, tag in FURNITURE or (tag not in ("html", "body") and bool(names & FURNITURE_NAMES))
+@dataclass
+class Region:
+    """An element that may mark an article or page furniture, with the number of the one around it."""
+
+    around: int
+    article: bool
+    #: Furniture whatever it holds, or lying in such an element.
+    fixed: bool
+    #: What it must not hold to be furniture by its names or as a form; 0 if it is neither.
+    unless: int
+    holds: int
+
+
+def _names(attributes: str) -> set[str]:
+    """Parts of an element's classes, id and role."""
+    names = (name for found in NAMES.findall(attributes) for name in "".join(found).lower().split())
+    return {part for name in names if not STATES.fullmatch(name) for part in re.split(r"[_-]+", name)}
+
+
+def _settle(regions: list[Region]) -> list[tuple[bool, bool]]:
+    """Whether each region lies in an article and whether it lies in furniture."""
+    furniture = [False] * len(regions)
+    # Inner regions come later. What lies in furniture says nothing about the elements around it.
+    for i in range(len(regions) - 1, -1, -1):
+        region = regions[i]
+        furniture[i] = region.fixed or bool(region.unless and not region.holds & region.unless)
+        if region.around >= 0 and not furniture[i]:
+            regions[region.around].holds |= region.holds
+    settled: list[tuple[bool, bool]] = []
+    for region, own in zip(regions, furniture):
+        article, inside = settled[region.around] if region.around >= 0 else (False, False)
+        settled.append((article or region.article, inside or own))
+    return settled
 
 
 def text_blocks(page: str | None) -> list[Block]:
-    """Texts between block elements in page order, with white space reduced to single spaces."""
+    """Texts between block elements in page order, with white space reduced to single spaces.
+
+    Names and forms mark furniture only where they do not enclose the page's articles.
+    """
     page = page or ""
     blocks: list[Block] = []
-    # Open elements that mark an article or furniture, and other elements of the same names.
-    regions: list[tuple[str, bool, bool]] = []
+    places: list[int] = []
+    regions: list[Region] = []
+    # Open elements, each with the number of the innermost region it is or lies in, or -1.
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
     pieces: list[str] = []
     links, linked_words, at = 0, 0, 0
+    first_article = True
 
     def finish():
         nonlocal linked_words
         words = html.unescape("".join(pieces)).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(1.0, linked_words / len(words)),
-                                any(r[1] for r in regions), any(r[2] for r in regions)))
+            blocks.append(Block(" ".join(words), len(words), min(1.0, linked_words / len(words)), False, False))
+            places.append(opened[-1][1] if opened else -1)
         pieces.clear()
         linked_words = 0
 
+    def close(start: int):
+        for tag, _ in opened[start:]:
+            count[tag] -= 1
+        del opened[start:]
+
+    def close_before(tag: str):
+        """End the elements whose end tags may be left out before ``tag``."""
+        if tag in ENDS_PARAGRAPH and opened and opened[-1][0] == "p":
+            close(len(opened) - 1)
+        ended = ENDS_BEFORE.get(tag)
+        if ended and any(count[own] for own in ended):
+            start = len(opened)
+            for i in range(len(opened) - 1, -1, -1):
+                if opened[i][0] in LISTS:
+                    break
+                if opened[i][0] in ended:
+                    start = i
+            close(start)
+
+    def close_named(tag: str):
+        if not count[tag]:
+            return
+        start = next(i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag)
+        around = opened[start - 1][1] if start else -1
+        # A stray end tag of a plain element does not end an article inside it.
+        if opened[start][1] != around or not any(own in ARTICLE for own, _ in opened[start:]):
+            close(start)
+
     for match in MARKUP.finditer(page):
         text = page[at : match.start()]
         at = match.end()
@@ -166,16 +246,36 @@ def text_blocks(page: str | None) -> list[Block]:
         finish()
         links = 0
         if closing:
-            for i in range(len(regions) - 1, -1, -1):
-                if regions[i][0] == tag:
-                    del regions[i:]
-                    break
-        elif tag not in VOID and not attributes.endswith("/"):
-            article, furniture = _kind(tag, attributes)
-            if article or furniture or any(region[0] == tag for region in regions):
-                regions.append((tag, article, furniture))
+            close_named(tag)
+            continue
+        close_before(tag)
+        if tag in VOID or attributes.endswith("/"):
+            continue
+        around = opened[-1][1] if opened else -1
+        if around >= 0 and tag in ("h1", "nav"):
+            regions[around].holds |= PAGE_PARTS
+        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
+        unless = ANY_ARTICLE | MAIN_ARTICLE | PAGE_PARTS if tag == "form" else 0
+        if names & FURNITURE_NAMES:
+            unless = MAIN_ARTICLE if names & LISTS_OF_ARTICLES else ANY_ARTICLE | MAIN_ARTICLE
+        fixed = tag in FURNITURE or (around >= 0 and regions[around].fixed)
+        holds = 0
+        if tag in ARTICLE:
+            holds = ANY_ARTICLE
+            if tag == "main" or (first_article and not fixed and "comment" not in names):
+                holds |= MAIN_ARTICLE
+                first_article = first_article and tag == "main"
+        if tag in ARTICLE or tag in FURNITURE or unless:
+            regions.append(Region(around, tag in ARTICLE, fixed, unless, holds))
+            around = len(regions) - 1
+        opened.append((tag, around))
+        count[tag] += 1
     pieces.append(page[at:])
     finish()
+    settled = _settle(regions)
+    for block, place in zip(blocks, places):
+        if place >= 0:
+            block.article, block.furniture = settled[place]
     return blocks
 
 

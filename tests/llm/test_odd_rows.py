@@ -69,6 +69,30 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content with-sidebar"><article>{}</article></div>',
+    '<div class="content sidebar"><h2>Top</h2><main>{}</main></div>',
+    '<article class="post comments-open">{}</article>',
+    '<main><article class="post notice"><p>One more.</p></article><article class="post notice">{}</article></main>',
+    '<form action="/"><nav><a href="/">Home</a></nav><article>{}</article></form>',
+    '<form action="/"><div class="menu">Home</div><h1>Top</h1><div>{}</div></form>',
+    '<article><p class="notice">Old page.{}</article>',
+    '<article><ul><li class="ad">Buy<li>Kept item</ul>{}</article>',
+    '<article><ul><li>Kept item<li class="ad">Buy</ul>{}</article>',
+])
+def test_articles_survive_names_and_forms_around_them(page):
+    text = " ".join(f"word{i}" for i in range(30))
+    found = html_text.main_text(page.format(f"<p>{text}</p><p>{text} again</p>") + "<footer>Somebody</footer>").split("\n")
+    assert found[-2:] == [text, f"{text} again"]
+    assert not {"Buy", "Old page.", "Home"} & set(found) and ("Kept item" in found) == ("Kept item" in page)
+
+
+def test_comments_and_teasers_marked_as_articles_are_left_out():
+    page = """<main><article class="post"><p>Own text.</p></article><div class="related"><article>Other page</article></div>
+    <ol class="comment-list"><li class="comment"><article class="comment-body"><p>Nice page!</p></article></ol></main><footer>Somebody</footer>"""
+    assert html_text.main_text(page) == "Own text."
+
+
 def test_removed_documents_leave_no_trace(spark):
     docs = spark.createDataFrame([(i, f"shared\nown {i}" if i < 3 else "shared\nother") for i in range(6)], "doc_id bigint, text string")
     found = lines.document_lines(docs)
