@@ -28,7 +28,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents that consist of such lines alone, such as further copies of a document, go.
     """
-    left = lines.drop_common_lines(docs, least=10, keep_one=True).where("n_dropped = 0 OR trim(text) <> ''")
+    left = lines.drop_common_lines(docs, least=10, keep_one=True).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from furrow.llm import contamination, embeddings, html_text, licenses, lines, lm_scoring, near_duplicates, packing, quality
 from furrow.llm.tokens import tokenizer_source
 
@@ -93,6 +94,12 @@ def test_comments_and_teasers_marked_as_articles_are_left_out():
     assert html_text.main_text(page) == "Own text."
 
 
+def test_copies_with_blank_lines_go(spark):
+    docs = spark.createDataFrame([(i, "one two\n\n \t\n\nthree four") for i in range(12)] + [(12, "\n\n")], "doc_id bigint, text string")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in left if row.text.strip()) == [0] and not {row.doc_id for row in left} & set(range(1, 12))
+
+
 def test_removed_documents_leave_no_trace(spark):
     docs = spark.createDataFrame([(i, f"shared\nown {i}" if i < 3 else "shared\nother") for i in range(6)], "doc_id bigint, text string")
     found = lines.document_lines(docs)
