@@ -99,6 +99,6 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the rest of the corpus predicts each document, and its perplexity."""
-    scored = lm_scoring.score_documents(read_table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"), END_ID)
+    """How well the rest of the corpus predicts each document by runs of up to three tokens, and its perplexity."""
+    scored = lm_scoring.score_documents(read_table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"), END_ID, order=3)
     return scored.withColumn("perplexity", F.exp(-F.col("score")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from furrow.llm import contamination, embeddings, html_text, licenses, lines, lm_scoring, near_duplicates, packing, quality
+from furrow.llm import contamination, embeddings, html_text, licenses, lines, lm_scoring, near_duplicates, packing, quality, queries
 from furrow.llm.tokens import tokenizer_source
 
 TEXT = " ".join(f"word{i}" for i in range(40))
@@ -100,6 +100,13 @@ def test_copies_with_blank_lines_go(spark):
     assert sorted(row.doc_id for row in left if row.text.strip()) == [0] and not {row.doc_id for row in left} & set(range(1, 12))
 
 
+def test_common_pairs_in_unknown_runs_score_lower(spark, tmp_path):
+    texts = ["red green blue", "old green tree"] * 20 + ["red green blue", "red green tree"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {row.doc_id: row.score for row in queries.language_scores(spark, str(tmp_path)).collect()}
+    assert score[40] > score[41] + 0.1
+
+
 def test_removed_documents_leave_no_trace(spark):
     docs = spark.createDataFrame([(i, f"shared\nown {i}" if i < 3 else "shared\nother") for i in range(6)], "doc_id bigint, text string")
     found = lines.document_lines(docs)
