@@ -16,20 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.common import parts_for, saved
-from furrow.llm.tokens import packer
+from furrow.llm.tokens import CACHED_WORDS, packer
 
 Pattern = tuple[tuple[int, ...], int]
 ROWS_PER_GROUP = 200_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenize whole documents and cut those longer than ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` per piece. All pieces of a cut document but
     the first are full. A null or empty text is the end id alone.
     """
     def cut(batches):
-        tokens = packer(tokenizer)
+        tokens = packer(tokenizer, cached_words)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -161,10 +161,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return ranked.withColumn("_slot", place("length", "_rank")).select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenize, cut and pack whole documents into sequences of at most ``capacity`` tokens.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` per piece. Every row of
-    ``docs`` is a document of its own, repeated ones too; other columns are ignored.
+    ``docs`` is a document of its own, repeated ones too; other columns are ignored. Each worker remembers
+    the tokens of ``cached_words`` words; fewer take less memory and more time.
     """
-    return pack_pieces(saved(token_pieces(docs, tokenizer, end_id, capacity)), capacity)
+    return pack_pieces(saved(token_pieces(docs, tokenizer, end_id, capacity, cached_words)), capacity)

@@ -7,13 +7,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import contamination, embeddings, html_text, licenses, lines, lm_scoring, near_duplicates, packing, quality, token_files
+from furrow.llm import alignment, contamination, embeddings, html_text, licenses, lines, lm_scoring, near_duplicates, packing, quality, token_files, url_rules
 from furrow.llm.common import read_table, saved
-from furrow.llm.tokens import tokenizer_source
+from furrow.llm.tokens import piece_model, tokenizer_source
 from furrow.session import checkpoint_root
 
 GOOD_QUALITY = 0.3
 END_ID = 2
+#: Pages to leave out of a crawl, and parts of them to keep.
+CRAWL_RULES = (
+    url_rules.Rule("block", "net", "/"),
+    url_rules.Rule("allow", "example.net", "/en/"),
+    url_rules.Rule("block", "example.com", "/de/"),
+    url_rules.Rule("allow", "org", "/fr/"),
+)
 
 
 def _labels(found: Column) -> Column:
@@ -102,3 +109,16 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts each document by runs of up to three tokens, and its perplexity."""
     scored = lm_scoring.score_documents(read_table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"), END_ID, order=3)
     return scored.withColumn("perplexity", F.exp(-F.col("score")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl rules allow each web page, and by which rule."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), spark.createDataFrame(CRAWL_RULES))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary cover each document, as counts and a digest."""
+    aligned = alignment.align_documents(
+        read_table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

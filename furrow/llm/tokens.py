@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import struct
 from functools import lru_cache
+from itertools import islice
 
 # Latin letters with any ASCII punctuation after them; the two always tokenize apart.
 WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-# Bounds on a worker's memory; a word made of a known stem is quick to build again.
-CACHED_WORDS, CACHED_STEMS = 100_000, 200_000
+# Bound on a worker's memory, for whole words and for their stems.
+CACHED_WORDS = 400_000
 
 
 def tokenizer_source(name: str, folder: str | None = None) -> str:
@@ -19,10 +21,23 @@ def tokenizer_source(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(name: str, folder: str | None = None) -> str:
+    """Return the content of sentencepiece model ``name`` in base 64, which every worker gets as text."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return base64.b64encode(file.read()).decode()
+
+
 class _NotPlain(Exception):
     """White space beside a single space or line break, which tokenizers may join."""
 
 
+def make_room(cache: dict, size: int) -> None:
+    """Drop the older half of a cache that holds ``size`` entries."""
+    if len(cache) >= size:
+        for key in list(islice(cache, size // 2)):
+            del cache[key]
+
+
 class _Letters(dict):
     """What a tokenizer turns each letter into before it looks for vocabulary entries."""
 
@@ -45,15 +60,14 @@ class _Words(dict):
 
     def __init__(self, packer: TokenPacker, before: str):
         super().__init__()
-        self.packer, self.before = packer, before
+        self.packer, self.before, self.size = packer, before, packer.cached_words
         self.mark = packer.letters.prepared(before + "a")[:-1]
         self.stems: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _NotPlain
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+        make_room(self, self.size)
         match = WORD.fullmatch(word)
         if match:
             stem, tail = match.groups()
@@ -64,8 +78,7 @@ class _Words(dict):
         return packed
 
     def _stem(self, stem: str) -> bytes:
-        if len(self.stems) >= CACHED_STEMS:
-            self.stems.clear()
+        make_room(self.stems, self.size)
         ids = [token.id for token in self.packer.tokenizer.model.tokenize(self.mark + stem.translate(self.packer.letters))]
         packed = self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
@@ -76,15 +89,16 @@ class TokenPacker:
 
     Words repeat far more often than texts, so most of a text is dictionary lookups. That is exact
     because no pre-tokenizer of the supported files joins a character to white space after it. A
-    text in which white space stands beside other white space is tokenized whole. The cache starts
-    afresh when it is full, which bounds memory and never changes a result.
+    text in which white space stands beside other white space is tokenized whole, and so is one that may
+    hold a special token: written out in a text, it gives its own id. A full cache drops its older half,
+    which bounds memory and never changes a result.
     """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, cached_words: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.cached_words = Tokenizer.from_str(source), cached_words
+        self.special = os.path.commonprefix([token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
         self.letters = _Letters(self.tokenizer)
         self.tail = lru_cache(10_000)(self.encode)
         self.first, self.later = _Words(self, ""), _Words(self, " ")
@@ -99,6 +113,8 @@ class TokenPacker:
         end = struct.pack("<I", end_id)
         if not text:
             return end
+        if self.special in text:
+            return self.encode(text) + end
         parts: list[bytes] = []
         try:
             for line in text.split("\n"):
@@ -112,13 +128,13 @@ class TokenPacker:
         return b"".join(parts)
 
 
-_PACKERS: dict[int, TokenPacker] = {}
+_PACKERS: dict[tuple[int, int], TokenPacker] = {}
 
 
-def packer(source: str) -> TokenPacker:
+def packer(source: str, cached_words: int = CACHED_WORDS) -> TokenPacker:
     """The worker process's packer for a tokenizer, kept from task to task."""
-    key = hash(source)
+    key = hash(source), cached_words
     if key not in _PACKERS:
         _PACKERS.clear()
-        _PACKERS[key] = TokenPacker(source)
+        _PACKERS[key] = TokenPacker(source, cached_words)
     return _PACKERS[key]

@@ -101,7 +101,6 @@ def token_ids(docs, name, end_id):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for doc_id, text in docs}
 
 
@@ -116,3 +115,80 @@ def near_vectors(rows, cosine):
     count = Counter(i for pair in links for i in pair)
     component = components([i for i, _ in rows], links)
     return {i: (count[i], component[i]) for i, _ in rows}
+
+
+def url_verdicts(pages, rules, default):
+    """Host, path, longest fitting rule and verdict per page; rules are (verdict, host, path)."""
+    result = {}
+    for page_id, url in pages:
+        _, scheme_end, rest = (url or "").partition("://")
+        address = re.match(r"([^/?#]*)([^?#]*)", rest)
+        host, path = lower(address[1]), address[2]
+        fitting = [(len(own + start), len(own), verdict, own + start) for verdict, own, start in rules
+                   if scheme_end and (host == own or host.endswith("." + own)) and path.startswith(start)]
+        best = max(fitting, default=(0, 0, default, None))
+        result[page_id] = (host, path, best[3], best[2])
+    return result
+
+
+def aligned_tokens(docs, byte_bpe, pieces):
+    """Counts and groups per document, by comparing every pair of tokens in a stretch between shared ends."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    first = Tokenizer.from_file(os.path.join(folder, byte_bpe))
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, pieces))
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in printable)}
+
+    def piece_bytes(i):
+        piece = second.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+
+    def spans(ids, token):
+        ends = list(itertools.accumulate(len(token(i)) for i in ids))
+        return list(zip([0, *ends], ends, ids))
+
+    links, groups, sizes = {}, {}, {}
+    for doc_id, text in docs:
+        links[doc_id], groups[doc_id], sizes[doc_id] = [], [], (0, 0)
+        if not text:
+            continue
+        a, b = first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)
+        token_a = lambda i: bytes(letters[c] for c in first.id_to_token(i))
+        if not b"".join(map(token_a, a)) == b"".join(map(piece_bytes, b)) == (" " + text).encode():
+            continue
+        sizes[doc_id], a, b = (len(a), len(b)), spans(a, token_a), spans(b, piece_bytes)
+        shared, start_a, start_b = {end for _, end, _ in b}, 0, 0
+        for n, (_, end, _) in enumerate(a):
+            if end in shared:
+                m = next(m for m in range(start_b, len(b)) if b[m][1] == end)
+                own_a, own_b = a[start_a : n + 1], b[start_b : m + 1]
+                groups[doc_id].append("|".join(",".join(str(i) for _, _, i in own) for own in (own_a, own_b)))
+                links[doc_id] += [(x[2], y[2]) for x in own_a for y in own_b if x[0] < y[1] and y[0] < x[1]]
+                start_a, start_b = n + 1, m + 1
+    count, highest = Counter(pair for own in links.values() for pair in own), {}
+    for (_, b), times in count.items():
+        highest[b] = max(times, highest.get(b, 0))
+    return {doc_id: (*sizes[doc_id], len(groups[doc_id]), len(own), sum(count[p] == highest[p[1]] for p in own), sum(count[p] for p in own), ";".join(groups[doc_id]))
+            for doc_id, own in links.items()}
+
+
+def conversation_nodes(turns, conversations):
+    """All nodes of the trie by (smallest conversation, depth), from every conversation's full prefixes."""
+    whole = {conv_id: [] for conv_id in conversations}
+    for conv_id, _, role, text in sorted(turns, key=lambda row: (row[0], row[1] is not None, row[1] or 0)):
+        whole.setdefault(conv_id, []).append((role or "", text or ""))
+    through = {}
+    for conv_id, own in whole.items():
+        for depth in range(len(own) + 1):
+            through.setdefault(tuple(own[:depth]), []).append(conv_id)
+    below = {node: [other for other in through if other[: len(node)] == node] for node in through}
+    children = {node: sum(len(other) == len(node) + 1 for other in own) for node, own in below.items()}
+    gain = {node: (len(members) - 1) * len(node[-1][1]) if node else 0 for node, members in through.items()}
+    return {(min(members), len(node)): (
+        min(through[node[:-1]]) if node else None, len(members), children[node], sum(not children[other] for other in below[node]),
+        sum(gain[other] for other in below[node]), sorted(i for i in members if len(whole[i]) == len(node)),
+    ) for node, members in through.items()}

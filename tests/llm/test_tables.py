@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -90,6 +91,17 @@ def test_near_documents(spark, folder):
     assert got == plain.near_documents(table(spark, folder, "documents", "doc_id", "text"), 3, 85)
 
 
+def test_url_verdicts(spark, folder):
+    got = by_id(queries.url_verdicts(spark, folder), "page_id", "host", "path", "rule", "verdict")
+    assert got == plain.url_verdicts(table(spark, folder, "pages", "page_id", "url"), queries.CRAWL_RULES, "allow")
+
+
+def test_aligned_tokens(spark, folder):
+    got = by_id(queries.aligned_tokens(spark, folder), "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    want = plain.aligned_tokens(table(spark, folder, "documents", "doc_id", "text"), "byte_bpe_50k.json", "piece_bpe_32k.model")
+    assert got == {i: (*row[:6], hashlib.sha256(row[6].encode()).hexdigest() if row[6] else "") for i, row in want.items()}
+
+
 def test_quality_scores(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.quality_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
