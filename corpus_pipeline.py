@@ -46,8 +46,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of at most 1024."""
-    return packing.pack_documents(docs, tokenizer_source("byte_bpe_50k.json"), END_ID, 1024)
+    """Place the documents' tokens in sequences of at most 1024.
+
+    Workers still hold what the earlier stages needed, so they remember fewer words.
+    """
+    return packing.pack_documents(docs, tokenizer_source("byte_bpe_50k.json"), END_ID, 1024, cached_words=100_000)
 
 
 STAGES = [
