@@ -25,12 +25,25 @@ from furrow.llm.common import saved
 
 #: How byte-level BPE splits a text before merging, as its tokenizer files leave it to the library.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TOKENS_PER_BLOCK, DOCS_PER_BLOCK = 1_000_000, 100_000
+TOKENS_PER_BLOCK, DOCS_PER_BLOCK = 200_000, 100_000
+# A pair of ids is kept in one number of 32 bits.
+VOCABULARY = 1 << 16
 NO_IDS = np.zeros(0, dtype=np.int64)
 
-BLOCK_SCHEMA = (
-    "block bigint, doc_ids array<bigint>, sizes binary, windows binary, texts array<string>, ends binary, pairs binary"
-)
+
+def packed(numbers: np.ndarray, kind: str) -> bytes:
+    """Numbers of a block in compressed form; blocks are the bulk of what is stored and shuffled."""
+    import zstandard
+
+    return zstandard.compress(numbers.astype(kind).tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    import zstandard
+
+    return np.frombuffer(zstandard.decompress(data), kind).astype(np.int64)
+
+BLOCK_SCHEMA = "block bigint, doc_ids array<bigint>, sizes binary, windows binary, links binary, pairs binary, steps binary"
 RESULT_SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
 
@@ -45,14 +58,14 @@ def byte_of_letter() -> dict[str, int]:
 
 
 class TokenTable:
-    """Bytes, length, leading space and written number of every token id of one tokenizer."""
+    """Bytes, length and leading space of every token id of one tokenizer."""
 
-    def __init__(self, tokens: list[bytes], after_group: str):
+    def __init__(self, tokens: list[bytes]):
+        if len(tokens) > VOCABULARY:
+            raise ValueError(f"a vocabulary may have {VOCABULARY} tokens at most")
         self.tokens = tokens
         self.length = np.array([len(token) for token in tokens], dtype=np.int64)
         self.spaced = np.array([token.startswith(b" ") for token in tokens])
-        self.inside = np.array([f"{i}," for i in range(len(tokens))], dtype=object)
-        self.last = np.array([f"{i}{after_group}" for i in range(len(tokens))], dtype=object)
 
 
 def gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -61,11 +74,13 @@ def gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
 
 
 class WindowAlignments(NamedTuple):
-    """Distinct windows: their groups as text, and their linked pairs, of which window n has those up to ``ends[n]``."""
+    """The links of distinct windows one after the other; those of window n end at ``ends[n]``."""
 
-    texts: list[str]
-    pairs: np.ndarray
     ends: np.ndarray
+    #: Both token ids of each link, B's in the higher half.
+    pairs: np.ndarray
+    #: Which tokens end with each link: 1 for A's, 2 for B's, 3 for both, which ends a group.
+    steps: np.ndarray
 
 
 class Aligner:
@@ -82,7 +97,7 @@ class Aligner:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             tokens[i] = token
-        self.a = TokenTable(tokens, "|")
+        self.a = TokenTable(tokens)
         self.encode_a = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         model = sentencepiece.SentencePieceProcessor(model_proto=base64.b64decode(pieces))
         self.encode_b = model.encode
@@ -91,7 +106,7 @@ class Aligner:
             else b"" if model.is_control(i) or model.is_unknown(i)
             else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
-        ], ";")
+        ])
 
     def tokenize(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a space and the text by both tokenizers; none where the second loses a byte (the first never does)."""
@@ -120,16 +135,35 @@ class Aligner:
         The token ends of both cut the bytes into stretches, and each stretch links the two tokens it lies in.
         """
         ends_a, ends_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
-        cuts, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
-        pairs = b[np.searchsorted(ends_b, cuts)] << 32 | a[np.searchsorted(ends_a, cuts)]
-        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
-        # A group's tokens are written A before B, so each token comes after some of the other side.
-        written = np.empty(len(a) + len(b), dtype=object)
-        written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = np.where(ends_a == shared[group_a], self.a.last[a], self.a.inside[a])
-        written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = np.where(ends_b == shared[group_b], self.b.last[b], self.b.inside[b])
-        parts, until = written.tolist(), np.cumsum(size_a + size_b).tolist()
-        texts = ["".join(parts[start:end]) for start, end in zip([0, *until], until)]
-        return WindowAlignments(texts, pairs, np.searchsorted(cuts, ends_a[np.cumsum(size_a) - 1], side="right"))
+        cuts = np.union1d(ends_a, ends_b)
+        in_a, in_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        steps = (ends_a[in_a] == cuts) + 2 * (ends_b[in_b] == cuts)
+        return WindowAlignments(np.searchsorted(cuts, ends_a[np.cumsum(size_a) - 1], side="right"), b[in_b] << 16 | a[in_a], steps)
+
+
+_NUMBERS: dict[str, np.ndarray] = {}
+
+
+def numbers_before(mark: str) -> np.ndarray:
+    """All token ids as text with ``mark`` after each, kept in the worker process."""
+    if mark not in _NUMBERS:
+        _NUMBERS[mark] = np.array([f"{i}{mark}" for i in range(VOCABULARY)], dtype=object)
+    return _NUMBERS[mark]
+
+
+def group_texts(found: WindowAlignments) -> list[str]:
+    """The groups of each window, such as ``5,6|7;8|9,10;``."""
+    with_a, with_b, last = found.steps & 1 > 0, found.steps & 2 > 0, found.steps == 3
+    a, b = found.pairs[with_a] & 0xFFFF, found.pairs[with_b] >> 16
+    group = np.cumsum(last) - last
+    # A group's tokens are written A before B, so each token comes after some of the other side.
+    places_a = np.arange(len(a)) + np.searchsorted(group[with_b], group[with_a])
+    places_b = np.arange(len(b)) + np.searchsorted(group[with_a], group[with_b], side="right")
+    written = np.empty(len(a) + len(b), dtype=object)
+    written[places_a] = np.where(last[with_a], numbers_before("|")[a], numbers_before(",")[a])
+    written[places_b] = np.where(last[with_b], numbers_before(";")[b], numbers_before(",")[b])
+    parts, until = written.tolist(), np.cumsum(with_a.astype(np.int64) + with_b)[found.ends - 1].tolist()
+    return ["".join(parts[start:end]) for start, end in zip([0, *until], until)]
 
 
 def distinct_windows(sides) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +201,8 @@ def aligned_blocks(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     """Blocks of whole documents with their distinct windows.
 
     ``sizes`` holds each document's numbers of tokens by both tokenizers and of windows, ``windows`` the
-    windows of all documents in order, as places in the block's own table of ``texts``, ``pairs`` and ``ends``.
+    windows of all documents in order, as places in the block's own ``WindowAlignments``. Of these, ``links``
+    holds the number of links per window.
     """
     def run(batches):
         from pyspark import TaskContext
@@ -178,12 +213,11 @@ def aligned_blocks(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
         def block():
             a, b = (np.concatenate(side) for side in zip(*tokens))
             size_a, size_b = (np.array([len(ids) for ids in side]) for side in zip(*tokens))
-            starts, numbers, found = own.windows(a, b) if len(a) else (NO_IDS, NO_IDS, WindowAlignments([], NO_IDS, NO_IDS))
+            starts, numbers, found = own.windows(a, b) if len(a) else (NO_IDS, NO_IDS, WindowAlignments(NO_IDS, NO_IDS, NO_IDS))
             ends = np.concatenate([[0], np.cumsum(own.a.length[a])])[np.cumsum(size_a)]
             sizes = np.stack([size_a, size_b, np.diff(np.searchsorted(starts, ends), prepend=0)], axis=1)
-            packed = (sizes.astype("<i8"), numbers.astype("<u4"), found.ends.astype("<i8"), found.pairs.astype("<i8"))
-            sizes, windows, ends, pairs = (pa.array([part.tobytes()], pa.binary()) for part in packed)
-            columns = [pa.array([number]), pa.array([doc_ids], pa.list_(pa.int64())), sizes, windows, pa.array([found.texts], pa.list_(pa.string())), ends, pairs]
+            parts = packed(sizes, "<i8"), packed(numbers, "<u4"), packed(np.diff(found.ends, prepend=0), "<u4"), packed(found.pairs, "<u4"), packed(found.steps, "u1")
+            columns = [pa.array([number]), pa.array([doc_ids], pa.list_(pa.int64())), *(pa.array([part], pa.binary()) for part in parts)]
             return pa.RecordBatch.from_arrays(columns, names=[part.split()[0] for part in BLOCK_SCHEMA.split(", ")])
 
         for batch in batches:
@@ -205,13 +239,13 @@ def block_pairs(blocks: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ends, pairs = np.frombuffer(row["ends"], "<i8"), np.frombuffer(row["pairs"], "<i8")
-                seen = np.bincount(np.frombuffer(row["windows"], "<u4"), minlength=len(ends))
-                own, places = np.unique(pairs, return_inverse=True)
-                times = np.bincount(places, np.repeat(seen, np.diff(ends, prepend=0)), len(own)).astype(np.int64)
+                links = unpacked(row["links"], "<u4")
+                seen = np.bincount(unpacked(row["windows"], "<u4"), minlength=len(links))
+                own, places = np.unique(unpacked(row["pairs"], "<u4"), return_inverse=True)
+                times = np.bincount(places, np.repeat(seen, links), len(own)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), row["block"])), pa.array(own), pa.array(times)], names=["block", "pair", "times"])
 
-    return blocks.select("block", "windows", "ends", "pairs").mapInArrow(run, "block bigint, pair bigint, times bigint")
+    return blocks.select("block", "windows", "links", "pairs").mapInArrow(run, "block bigint, pair bigint, times bigint")
 
 
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -238,8 +272,8 @@ def align_documents(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     counted = saved(block_pairs(blocks))
     totals = saved(counted.groupBy("pair").agg(F.sum("times").alias("total")))
     # One row per id of the second tokenizer, so its vocabulary bounds what is broadcast.
-    highest = totals.groupBy(F.shiftright("pair", 32).alias("b")).agg(F.max("total").alias("highest"))
-    known = totals.join(F.broadcast(highest), F.shiftright("pair", 32) == F.col("b")).select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
+    highest = totals.groupBy(F.shiftright("pair", 16).alias("b")).agg(F.max("total").alias("highest"))
+    known = totals.join(F.broadcast(highest), F.shiftright("pair", 16) == F.col("b")).select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
     sent = counted.select("block", "pair").join(known, "pair")
 
     def finish(held: pa.Table, found: pa.Table) -> pa.Table:
@@ -247,12 +281,12 @@ def align_documents(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
         pair, total, best = (found.column(name).to_numpy()[order] for name in ("pair", "total", "best"))
         columns: list[list] = [[] for _ in range(8)]
         for row in held.to_pylist():
-            at = np.searchsorted(pair, np.frombuffer(row["pairs"], "<i8"))
-            ends, windows = np.frombuffer(row["ends"], "<i8"), np.frombuffer(row["windows"], "<u4")
-            n_a, n_b, n_windows = np.frombuffer(row["sizes"], "<i8").reshape(-1, 3).T
+            own = WindowAlignments(np.cumsum(unpacked(row["links"], "<u4")), unpacked(row["pairs"], "<u4"), unpacked(row["steps"], "u1"))
+            at, ends, windows = np.searchsorted(pair, own.pairs), own.ends, unpacked(row["windows"], "<u4")
+            n_a, n_b, n_windows = unpacked(row["sizes"], "<i8").reshape(-1, 3).T
             until = np.cumsum(n_windows)
             links = _sums(np.diff(ends, prepend=0)[windows], until)
-            texts, places = row["texts"], windows.tolist()
+            texts, places = group_texts(own), windows.tolist()
             values = (
                 row["doc_ids"], n_a, n_b, n_a + n_b - links, links, _sums(_sums(best[at].astype(np.int64), ends)[windows], until),
                 _sums(_sums(total[at], ends)[windows], until),
