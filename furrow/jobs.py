@@ -187,6 +187,36 @@ def yield_outliers(spark: SparkSession, source, factor: int = 100) -> DataFrame:
     """Harvest lines with non-positive or outsized yields."""
     return harvest_plans.yield_outliers(scan_tables(spark, source), factor)
 
+def clean_weekly_harvest(spark: SparkSession, source, factor: int = 100, target: str | None = None) -> DataFrame:
+    """Weekly harvest from cleaned lines beside the harvest as recorded.
+
+    The clean lines, under their corrected action, and the rejected ones with their reasons are
+    written to ``target``, or to a new folder under the session's checkpoint folder.
+    """
+    target = target or f"{checkpoint_root(spark)}/clean-harvest-{new_run_id()}"
+    lines = harvest_plans.clean_harvest_lines(scan_tables(spark, source), factor)
+    publish(spark, target, {"harvest_lines": lines})
+    lines = read_output(spark, target, "harvest_lines")
+    publish(spark, target, {
+        "clean_harvest_lines": lines.where("reason IS NULL").drop("reason"),
+        "rejected_harvest_lines": lines.where("reason IS NOT NULL"),
+    })
+    return harvest_plans.clean_weekly_harvest(lines)
+
+def harvest_week_versions(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Every past state of the weekly harvest totals.
+
+    The versions are written to ``target``, or to a new folder under the session's checkpoint folder.
+    ``harvest_week_on`` reads the totals of any day from there.
+    """
+    target = target or f"{checkpoint_root(spark)}/harvest-versions-{new_run_id()}"
+    publish(spark, target, {"harvest_week_versions": harvest_plans.harvest_week_versions(scan_tables(spark, source))})
+    return read_output(spark, target, "harvest_week_versions")
+
+def harvest_week_on(spark: SparkSession, target: str, day) -> DataFrame:
+    """Weekly harvest totals as they stood at the end of ``day``, from the versions under ``target``."""
+    return harvest_plans.harvest_known_on(read_output(spark, target, "harvest_week_versions"), day)
+
 def harvest_sessions(spark: SparkSession, source, gap_days: int = 3) -> DataFrame:
     """Runs of nearly consecutive picking days per cycle."""
     return harvest_plans.harvest_sessions(scan_tables(spark, source), gap_days)
@@ -223,6 +253,14 @@ def crop_maturity_stats(spark: SparkSession, source) -> DataFrame:
     """Days from planting to first harvest per crop."""
     return cycle_plans.crop_maturity_stats(scan_tables(spark, source))
 
+def first_harvest_curve(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Share of each crop's plantings still waiting for a first harvest, by days since planting."""
+    return cycle_plans.first_harvest_curve(scan_tables(spark, source), as_of)
+
+def batch_land_condition(spark: SparkSession, source) -> DataFrame:
+    """Each preparation batch with what the newest land survey said by then."""
+    return cycle_plans.batch_land_condition(scan_tables(spark, source, surveys=True))
+
 def crop_rotation_history(spark: SparkSession, source) -> DataFrame:
     """Cycles per partition in planting order with the preceding crop."""
     return cycle_plans.crop_rotation_history(scan_tables(spark, source))
@@ -334,6 +372,10 @@ def action_type_profile(spark: SparkSession, source) -> DataFrame:
     """Every stored action spelling with counts and standing."""
     return quality_plans.action_type_profile(scan_tables(spark, source))
 
+def action_type_corrections(spark: SparkSession, source) -> DataFrame:
+    """The standard action each other spelling stands for, with the work it hides."""
+    return quality_plans.action_type_corrections(scan_tables(spark, source))
+
 def block_partition_inventory(spark: SparkSession, source) -> DataFrame:
     """Partitions, names and area per block."""
     return quality_plans.block_partition_inventory(scan_tables(spark, source))
@@ -407,7 +449,7 @@ def calendar_snapshot_merge(spark: SparkSession, source, as_of_dates=(), target:
 
 def readiness_prediction(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Probability that the land of each cycle with an upcoming planting will be ready."""
-    return model_plans.readiness_prediction(scan_tables(spark, source), as_of)
+    return model_plans.readiness_prediction(scan_tables(spark, source, surveys=True), as_of)
 
 
 def harvest_forecast(spark: SparkSession, source, as_of=None) -> DataFrame:

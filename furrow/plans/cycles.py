@@ -11,6 +11,7 @@ from furrow.operators.filters import filter_action, filter_active
 from furrow.operators.intervals import days_per_year, merge_spans, overlap_profile
 from furrow.operators.joins import crops_side, cycle_dimension
 from furrow.operators.lines import distinct_lines
+from furrow.operators.matching import newest_before
 from furrow.operators.stats import day_ordered_positions, exact_median
 from furrow.plans.harvest import cycle_crops, harvest_lines
 
@@ -60,6 +61,43 @@ def crop_maturity_stats(tables) -> DataFrame:
     return joined.select("crop", "cycles", "min_days", "max_days", "avg_days", "median_days")
 
 
+def first_harvest_curve(tables, as_of=None) -> DataFrame:
+    """Share of each crop's plantings that still wait for their first harvest after so many days.
+
+    Cycles without a harvest count as waiting until they are uprooted, or until ``as_of``, and then leave the
+    count of those at risk (the Kaplan-Meier estimate), so slow crops don't look faster than they are. A cycle is reduced
+    to its distinct days and actions before they are put in order, and a crop to one row per number of days.
+    """
+    day = as_of_column(as_of)
+    lines = filter_active(tables.event_lines).where(
+        F.col("event_id").isNotNull() & (F.col("start_date") <= day) & F.col("action_type").isin(PLANTING, HARVESTING, UPROOTING))
+    days = lines.select("event_id", "start_date", "action_type").distinct()
+    planted = F.min(F.when(F.col("action_type") == PLANTING, F.col("start_date"))).over(Window.partitionBy("event_id"))
+    later = days.withColumn("planted_on", planted).where(F.col("start_date") >= F.col("planted_on"))
+
+    def first(action):
+        return F.min(F.when(F.col("action_type") == action, F.col("start_date")))
+
+    waits = later.groupBy("event_id", "planted_on").agg(first(HARVESTING).alias("harvest"), first(UPROOTING).alias("uprooting")).select(
+        "event_id", F.col("harvest").isNotNull().cast("int").alias("_harvested"),
+        F.datediff(F.coalesce("harvest", "uprooting", day), "planted_on").alias("days"))
+    counts = waits.join(cycle_crops(tables), "event_id", "left").groupBy("crop", "days").agg(
+        F.count(F.lit(1)).alias("_ended"), F.sum("_harvested").cast("bigint").alias("harvested"))
+    crop = Window.partitionBy("crop")
+    at_risk = counts.withColumn("at_risk", F.sum("_ended").over(crop.orderBy(F.desc("days"))).cast("bigint")).where("harvested > 0")
+    curve = at_risk.withColumn("share_waiting", F.product(1 - F.col("harvested") / F.col("at_risk")).over(crop.orderBy("days")))
+    median = F.min(F.when(F.col("share_waiting") <= 0.5 + 1e-9, F.col("days"))).over(crop)
+    return curve.select("crop", "days", "at_risk", "harvested", "share_waiting", median.alias("median_days"))
+
+
+def batch_land_condition(tables) -> DataFrame:
+    """Each preparation batch with the newest survey of its cycle's land on its day or before."""
+    found = newest_before(tables.land_prep_batches, tables.land_surveys, "event_id", "prepared_on", "surveyed_on", "survey_id")
+    return found.select(
+        "batch_id", "event_id", "prepared_on", "ready_for_planting", "newest.survey_id", "newest.surveyed_on",
+        F.datediff("prepared_on", "newest.surveyed_on").alias("survey_age_days"), "newest.weed_cover", "newest.soil_moisture", "newest.ground")
+
+
 def planted_cycles(tables) -> DataFrame:
     """Cycles on a known partition with a dated live planting: ``event_id, partition_id, planted_on``."""
     plantings = filter_action(filter_active(tables.event_lines), PLANTING).where(F.col("start_date").isNotNull())

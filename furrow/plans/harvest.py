@@ -15,12 +15,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.dates import calendar_week, calendar_year, iso_monday
+from furrow.functions.dates import as_of_column, calendar_week, calendar_year, iso_monday
 from furrow.functions.labels import HARVESTING, PLANTING
 from furrow.operators.filters import filter_action, filter_active
 from furrow.operators.joins import crops_side, cycle_dimension, salted_join
 from furrow.operators.lines import distinct_lines
 from furrow.operators.stats import day_sessions, exact_median
+from furrow.plans.quality import action_type_corrections
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -203,6 +204,63 @@ def yield_outliers(tables, factor: int = 100) -> DataFrame:
     return joined.select("line_id", "crop", "total_yield", "crop_median", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def clean_harvest_lines(tables, factor: int = 100) -> DataFrame:
+    """Live harvest lines under any spelling, with why a line is rejected: ``reason`` is NULL for clean ones.
+
+    Columns: ``line_id, event_id, crop, start_date, total_yield, recorded_action, action_type, reason``. The limit
+    is ``factor`` times the crop's median over exactly spelled lines. NULL yields are kept.
+    """
+    spellings = action_type_corrections(tables).where(F.col("standard_action") == HARVESTING).select("action_type")
+    exact = tables.event_lines.sparkSession.createDataFrame([(HARVESTING,)], "action_type string")
+    live = filter_active(tables.event_lines).select("line_id", "event_id", "start_date", "total_yield", "action_type")
+    # Spellings are few, and most lines carry a standard one, so only harvests pass this join.
+    lines = distinct_lines(live.join(spellings.unionByName(exact), "action_type", "left_semi"))
+    joined = salted_join(lines, cycle_crops(tables), "event_id", "line_id", probe=filter_active(tables.event_lines))
+    medians = exact_median(joined.where((F.col("action_type") == HARVESTING) & (F.col("total_yield") > 0)), ["crop"], "total_yield", "crop_median", "decimal(28,4)")
+    with_limit = joined.join(medians, joined["crop"].eqNullSafe(medians["crop"]), "left").drop(medians["crop"])
+    reason = F.when(F.col("total_yield") <= 0, "non_positive").when(F.col("total_yield") > F.col("crop_median") * factor, "too_large")
+    return with_limit.select("line_id", "event_id", "crop", "start_date", "total_yield", F.col("action_type").alias("recorded_action"),
+                             F.lit(HARVESTING).alias("action_type"), reason.alias("reason"))
+
+
+def clean_weekly_harvest(lines: DataFrame) -> DataFrame:
+    """Weekly harvest as recorded, recovered from misspelt lines, rejected and clean, from ``clean_harvest_lines``."""
+    plain, rejected = F.col("recorded_action") == HARVESTING, F.col("reason").isNotNull()
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("total_yield"))), _zero()).cast(SUM_TYPE)
+
+    weekly = lines.groupBy(calendar_year("start_date").cast("int").alias("year"), calendar_week("start_date").alias("week")).agg(
+        total(plain).alias("recorded_yield"), total(~plain).alias("respelled_yield"), total(rejected).alias("rejected_yield"),
+        F.count(F.when(~rejected, 1)).cast("bigint").alias("clean_lines"))
+    clean = (F.col("recorded_yield") + F.col("respelled_yield") - F.col("rejected_yield")).cast(SUM_TYPE)
+    return weekly.select("year", "week", "recorded_yield", "respelled_yield", "rejected_yield", clean.alias("clean_yield"), "clean_lines")
+
+
+def harvest_week_versions(tables) -> DataFrame:
+    """Every past state of the weekly harvest totals, each with the days it was the known one.
+
+    A line is known from the day it was keyed; lines without one are left out. Lines are summed per cycle
+    and day before the crop is joined, and a week's window holds one row per day on which it changed.
+    """
+    lines = filter_action(filter_active(tables.event_lines), HARVESTING).where(F.col("recorded_at").isNotNull())
+    lines = distinct_lines(lines.select("line_id", "event_id", "start_date", "total_yield", F.to_date("recorded_at").alias("valid_from")))
+    lines = lines.withColumn("year", calendar_year("start_date").cast("int")).withColumn("week", calendar_week("start_date"))
+    per_cycle = _by_cycle(lines, ["year", "week", "valid_from"], [F.count(F.lit(1)).alias("n"), F.sum("total_yield").alias("y")])
+    daily = with_crop(per_cycle, tables).groupBy("crop", "year", "week", "valid_from").agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
+    week = Window.partitionBy("crop", "year", "week").orderBy("valid_from")
+    known = week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "crop", "year", "week", "valid_from", F.lead("valid_from").over(week).alias("valid_to"),
+        F.sum("n").over(known).cast("bigint").alias("harvest_lines"), F.sum("y").over(known).cast(SUM_TYPE).alias("total_yield"))
+
+
+def harvest_known_on(versions: DataFrame, day) -> DataFrame:
+    """The weekly harvest totals as they stood at the end of ``day``, from the stored versions."""
+    day = as_of_column(day)
+    return versions.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).drop("valid_from", "valid_to")
+
+
 def harvest_sessions(tables, gap_days: int = 3) -> DataFrame:
     """Runs of picking days per cycle, each day at most ``gap_days`` after the previous one."""
     lines = harvest_lines(tables).where(F.col("event_id").isNotNull() & F.col("start_date").isNotNull())

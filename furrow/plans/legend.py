@@ -28,12 +28,14 @@ def color_per_crop(crops: DataFrame) -> DataFrame:
     )
 
 
-def crop_legend(tables) -> DataFrame:
+def crop_legend(tables, used: DataFrame | None = None) -> DataFrame:
     """Each crop name used by a live line with its display colour, ordered by name.
 
-    No date or action filter applies, so the legend can name crops the calendar lacks.
+    No date or action filter applies, so the legend can name crops the calendar lacks. ``used``, the
+    crop rows of cycles with live lines, spares a second read where they are known already.
     """
-    used = used_crop_ids(tables).join(crops_side(tables.crops), "crop_id")
+    if used is None:
+        used = used_crop_ids(tables).join(crops_side(tables.crops), "crop_id")
     return color_per_crop(used).select("crop", fill_color("color_code").alias("fill_hex")).orderBy("crop")
 
 

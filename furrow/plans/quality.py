@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.labels import STANDARD_ACTIONS, block_label, name_key
 from furrow.operators.joins import salted_join
 from furrow.operators.lines import distinct_lines
+from furrow.operators.matching import nearest_text
 from furrow.plans.legend import color_per_crop
 from furrow.functions.labels import fill_color
 
@@ -173,6 +174,20 @@ def action_type_profile(tables) -> DataFrame:
     )
 
 
+def action_type_corrections(tables) -> DataFrame:
+    """The standard action that each other spelling stands for, with the live lines and yield it hides."""
+    a = F.col("action_type")
+    odd = tables.event_lines.where(a.isNotNull() & ~a.isin(list(STANDARD_ACTIONS)))
+    lines = odd.select("line_id", "action_type", "total_yield", (F.coalesce("is_active", F.lit(0)) == 1).alias("live")).distinct()
+    spellings = lines.groupBy("action_type").agg(
+        F.count(F.when(F.col("live"), 1)).cast("bigint").alias("live_lines"),
+        F.sum(F.when(F.col("live"), F.col("total_yield"))).cast("decimal(28,2)").alias("live_yield"),
+    ).withColumn("compared", F.upper(F.regexp_replace(a, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")))
+    standard = tables.event_lines.sparkSession.createDataFrame([(action,) for action in STANDARD_ACTIONS], "standard_action string")
+    found = nearest_text(spellings.select("compared").distinct(), "compared", standard, "standard_action")
+    return spellings.join(found, "compared").select("action_type", "standard_action", "edits", "live_lines", "live_yield")
+
+
 def block_partition_inventory(tables) -> DataFrame:
     """Per block: partitions, unnamed partitions, total area and names shared within the block."""
     m = tables.company_map

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven farm tables and the source-name mapping.
+"""Declared schemas of the farm tables and the source-name mapping.
 
 The operational database uses a few names that differ from ours. They are mapped once, at the
 scan, so that no report ever sees the source spelling:
@@ -62,9 +62,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ready_for_planting", T.IntegerType()),
         T.StructField("prepared_on", T.DateType()),
     ]),
+    "land_surveys": T.StructType([
+        T.StructField("survey_id", T.LongType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("surveyed_on", T.DateType()),
+        T.StructField("weed_cover", T.DoubleType()),
+        T.StructField("soil_moisture", T.DoubleType()),
+        T.StructField("ground", T.StringType()),
+    ]),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables every farm has. Land surveys are read only by the jobs that use them.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "land_surveys")
 
 # Source spelling of each table, where it differs from ours.
 SOURCE_TABLE_NAMES = {"farm_events": "events", "farm_blocks": "blocks"}
@@ -85,6 +94,7 @@ ID_COLUMNS = {
     "crops": "crop_id",
     "crops_yield_project": "project_id",
     "land_prep_batches": "batch_id",
+    "land_surveys": "survey_id",
 }
 
 

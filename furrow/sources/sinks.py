@@ -40,6 +40,24 @@ CSV_OPTIONS = {
 }
 
 
+# A text that looks like the mark for NULL gets one more backslash in the file, which reading takes off again.
+NULL_LIKE, ESCAPED = r"\A\\+N\z", r"\A\\\\+N\z"
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+    return df.select(*(change(c).alias(name) if name in texts else c for name, c in zip(df.columns, columns)))
+
+
+def escape_null_texts(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda c: F.when(c.rlike(NULL_LIKE), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def restore_null_texts(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda c: F.when(c.rlike(ESCAPED), F.substring(c, F.lit(2), F.length(c))).otherwise(c))
+
+
 def new_run_id() -> str:
     """A sortable, unique run id: UTC time to the microsecond plus a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -71,6 +89,8 @@ def write_output(
     """
     path = f"{root.rstrip('/')}/{name}/run={run_id}"
     out = df.toDF(*headers) if headers else df
+    if fmt == "csv":
+        out = escape_null_texts(out)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -85,7 +105,9 @@ def write_output(
 
 def read_written(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """Read one written version back."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+    if fmt == "csv":
+        return restore_null_texts(spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path))
+    return spark.read.parquet(path)
 
 
 def commit(spark: SparkSession, root: str, written: list[Written]) -> None:

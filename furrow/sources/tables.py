@@ -7,7 +7,7 @@ declared types. No row is dropped, repaired or de-duplicated at the scan; text s
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +55,7 @@ class JdbcSource:
 
 @dataclass(frozen=True)
 class FarmTables:
-    """The seven farm tables, typed and under our names."""
+    """The seven farm tables, typed and under our names, and the land surveys where a job needs them."""
 
     event_lines: DataFrame
     farm_events: DataFrame
@@ -64,14 +64,13 @@ class FarmTables:
     crops: DataFrame
     crops_yield_project: DataFrame
     land_prep_batches: DataFrame
+    land_surveys: DataFrame | None = None
 
     def items(self):
         return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
     def replace(self, **tables: DataFrame) -> "FarmTables":
-        values = dict(self.items())
-        values.update(tables)
-        return FarmTables(**values)
+        return replace(self, **tables)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -140,11 +139,12 @@ def scan_table(spark: SparkSession, source, table: str) -> DataFrame:
     raise TypeError(f"unsupported source {source!r}")
 
 
-def scan_tables(spark: SparkSession, source) -> FarmTables:
-    """Read all seven farm tables from ``source``, typed and renamed."""
+def scan_tables(spark: SparkSession, source, surveys: bool = False) -> FarmTables:
+    """Read all seven farm tables from ``source``, typed and renamed; with ``surveys``, the land surveys too."""
     if isinstance(source, FarmTables):
         return source
-    return FarmTables(**{name: scan_table(spark, source, name) for name in TABLE_NAMES})
+    names = [*TABLE_NAMES, "land_surveys"] if surveys else TABLE_NAMES
+    return FarmTables(**{name: scan_table(spark, source, name) for name in names})
 
 
 def scan_query(spark: SparkSession, source, statement: str) -> DataFrame:

@@ -26,12 +26,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """The stream of activity lines appended as files under ``path``, typed and renamed."""
-    reader = spark.readStream.schema(SCHEMAS["event_lines"]).format(fmt)
+def read_table_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """The stream of a farm table's rows appended as files under ``path``, typed and renamed."""
+    reader = spark.readStream.schema(SCHEMAS[table]).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.load(path), "event_lines")
+    return conform(reader.load(path), table)
+
+
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """The stream of activity lines appended as files under ``path``, typed and renamed."""
+    return read_table_stream(spark, path, "event_lines", files_per_batch, fmt)
 
 
 class UpdateLog:

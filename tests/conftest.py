@@ -9,7 +9,7 @@ import pytest
 
 from farm_data import scale_dir
 from furrow.session import build_session
-from furrow.sources.schemas import TABLE_NAMES
+from furrow.sources.schemas import SCHEMAS
 from furrow.sources.tables import scan_tables
 
 
@@ -27,12 +27,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables_small(spark):
-    return scan_tables(spark, scale_dir("sf0.001"))
+    return scan_tables(spark, scale_dir("sf0.001"), surveys=True)
 
 
 @pytest.fixture(scope="session")
 def tables_mid(spark):
-    return scan_tables(spark, scale_dir("sf0.01"))
+    return scan_tables(spark, scale_dir("sf0.01"), surveys=True)
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +42,7 @@ def tables_odd(spark):
 
 def duck_over(folder: str):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -75,5 +75,6 @@ def fixture_tables(spark, lines=None) -> FarmTables:
         "crops": CROPS,
         "crops_yield_project": [(*p, stamp) for p in PROJECTIONS],
         "land_prep_batches": [(*b, D(2025, 2, 20)) for b in BATCHES],
+        "land_surveys": [],
     }
     return FarmTables(**{name: spark.createDataFrame(data[name], SCHEMAS[name]) for name in SCHEMAS})

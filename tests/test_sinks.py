@@ -50,6 +50,26 @@ def test_publish_reports_writes_all_four(spark):
     assert read_output(spark, root, "activity_calendar").count() == counts["activity_calendar"]
 
 
+def test_publishing_a_farm_without_lines(spark, tables_small):
+    root = scratch()
+    empty = tables_small.replace(event_lines=tables_small.event_lines.where("line_id IS NULL"))
+    assert {r["row_count"] for r in jobs.publish_reports(spark, empty, as_of=AS_OF, target=root).collect()} == {0}
+
+
+def test_publishing_keeps_one_row_per_cycle_outside_the_reports(tables_small):
+    """The cached lines are those of the report ranges, and one cycle id for all others."""
+    from pyspark.sql import functions as F
+
+    from furrow.plans.publish import shared_inputs
+
+    lines, cycles = shared_inputs(tables_small, AS_OF)
+    outside = lines.where("line_id IS NULL")
+    assert outside.count() == outside.select("event_id").distinct().count()
+    assert lines.where("line_id IS NOT NULL").agg(F.count("line_id") == F.countDistinct("line_id")).first()[0]
+    for df in (lines, cycles):
+        df.unpersist()
+
+
 def test_backfill_resumes_and_reruns(spark, tables_small):
     root = scratch()
     mondays = [dt.date(2026, 1, 5) + dt.timedelta(days=7 * i) for i in range(8)]
@@ -70,7 +90,7 @@ def test_missing_output_is_reported(spark):
 def test_csv_keeps_every_text_exactly(spark):
     root = scratch()
     # Names made up for the test.
-    names = [" Okra ", "", None, 'say "hi"', "back\\slash", "two\nlines", "comma, name", "Okra"]
+    names = [" Okra ", "", None, 'say "hi"', "back\\slash", "two\nlines", "comma, name", "Okra", "\\N", "\\\\N", "N", "\\N\n", "\\n"]
     df = spark.createDataFrame(list(enumerate(names)), "k int, crop string")
     commit(spark, root, [write_output(df, root, "legend", new_run_id(), "csv")])
     assert {int(r["k"]): r["crop"] for r in read_output(spark, root, "legend").collect()} == dict(enumerate(names))
