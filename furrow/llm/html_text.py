@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page, then any tag, then declarations.
+# Elements whose content is never text of the page, then any tag, then declarations. A quote opens a
+# value only right after the equals sign; anywhere else it is a character like others.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|svg|math|title|textarea|select|iframe|object|canvas)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[a-zA-Z][^>]*+>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)|=)*+)>"
+    r"|</?[a-zA-Z][^>]*+(?:>|\Z)"
     r"|<[!?][^>]*+>",
     re.S | re.I,
 )
@@ -34,7 +35,9 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 FURNITURE = frozenset("nav header footer aside menu dialog button".split())
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ATTRIBUTE = re.compile(r"([^\s=/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*))")
+NAMING = frozenset("class id role".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer footer header login masthead menu modal navbar navigation nav "
@@ -79,6 +82,16 @@ LABELLED = np.array([
     [6, 1.0, 55, 0.0, 70, 0.0, 1, 0, 1],
     [1, 0.0, 1, 0.0, 1, 0.0, 1, 0, 1],
     [120, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1],
+    # The same at the end of a page, right before links and as the only text.
+    [40, 0.0, 60, 0.0, 0, 0.0, 1, 0, 1],
+    [12, 0.0, 50, 0.0, 0, 0.0, 1, 0, 1],
+    [4, 0.0, 3, 1.0, 0, 0.0, 1, 0, 1],
+    [18, 0.0, 60, 0.0, 3, 1.0, 1, 0, 1],
+    [5, 0.0, 4, 1.0, 2, 1.0, 1, 0, 1],
+    [25, 0.7, 60, 0.0, 50, 0.0, 1, 0, 1],
+    [3, 1.0, 3, 1.0, 3, 1.0, 1, 0, 1],
+    [6, 0.0, 4, 0.0, 2, 1.0, 1, 0, 1],
+    [30, 0.9, 4, 1.0, 20, 0.9, 1, 0, 1],
     # Menus, notices, adverts, forms, comments and footers, inside articles and outside.
     [1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0],
     [8, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0],
@@ -97,6 +110,12 @@ LABELLED = np.array([
     [8, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1],
     [6, 0.0, 40, 0.0, 60, 0.0, 0, 0, 1],
     [7, 0.0, 35, 0.0, 45, 0.0, 0, 0, 1],
+    [40, 0.0, 60, 0.0, 0, 0.0, 0, 0, 1],
+    [30, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1],
+    [15, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1],
+    [4, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1],
+    [14, 0.0, 50, 0.0, 0, 0.0, 0, 0, 1],
+    [18, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1],
     [2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0],
     [3, 1.0, 3, 1.0, 50, 0.0, 0, 0, 0],
     [5, 0.8, 60, 0.0, 4, 1.0, 0, 0, 0],
@@ -150,11 +169,13 @@ class Region:
     #: What it must not hold to be furniture by its names or as a form; 0 if it is neither.
     unless: int
     holds: int
+    header: bool = False
 
 
 def _names(attributes: str) -> set[str]:
     """Parts of an element's classes, id and role."""
-    names = (name for found in NAMES.findall(attributes) for name in "".join(found).lower().split())
+    values = ("".join(value) for attribute, *value in ATTRIBUTE.findall(attributes) if attribute.lower() in NAMING)
+    names = (name for value in values for name in value.lower().split())
     return {part for name in names if not STATES.fullmatch(name) for part in re.split(r"[_-]+", name)}
 
 
@@ -254,6 +275,13 @@ def text_blocks(page: str | None) -> list[Block]:
         around = opened[-1][1] if opened else -1
         if around >= 0 and tag in ("h1", "nav"):
             regions[around].holds |= PAGE_PARTS
+        if tag in HEADINGS and around >= 0 and regions[around].header and (count["article"] or count["main"]):
+            # An article's own heading stands in its header but belongs to the article.
+            outer = regions[around].around
+            regions.append(Region(outer, False, outer >= 0 and regions[outer].fixed, 0, 0))
+            opened.append((tag, len(regions) - 1))
+            count[tag] += 1
+            continue
         names = _names(attributes) if attributes and tag not in ("html", "body") else set()
         unless = ANY_ARTICLE | MAIN_ARTICLE | PAGE_PARTS if tag == "form" else 0
         if names & FURNITURE_NAMES:
@@ -266,7 +294,7 @@ def text_blocks(page: str | None) -> list[Block]:
                 holds |= MAIN_ARTICLE
                 first_article = first_article and tag == "main"
         if tag in ARTICLE or tag in FURNITURE or unless:
-            regions.append(Region(around, tag in ARTICLE, fixed, unless, holds))
+            regions.append(Region(around, tag in ARTICLE, fixed, unless, holds, tag == "header"))
             around = len(regions) - 1
         opened.append((tag, around))
         count[tag] += 1

@@ -88,6 +88,30 @@ def test_articles_survive_names_and_forms_around_them(page):
     assert not {"Buy", "Old page.", "Home"} & set(found) and ("Kept item" in found) == ("Kept item" in page)
 
 
+@pytest.mark.parametrize("size", [1, 5, 20, 47, 300])
+@pytest.mark.parametrize("page", ["<p>{}</p>", "<article><p>{}</p></article>", "{}", "<article><h1>Top</h1><p>{}</p><p>{}</p></article>"])
+def test_last_paragraphs_are_kept(page, size):
+    text = " ".join(f"word{i}" for i in range(size))
+    found = html_text.main_text(page.format(text, text)).split("\n")
+    assert found == (["Top"] if "Top" in page else []) + [text] * page.count("{}")
+
+
+def test_last_line_before_links_is_kept():
+    page = '<nav><a href="/">Home</a></nav><main><p>First line.</p><p>Last line here.</p></main><footer><a href="/a">About us</a></footer>'
+    assert html_text.main_text(page) == "First line.\nLast line here."
+
+
+@pytest.mark.parametrize("tag", ["<p title=Don't>", "<p title=\"a>b\">", "<p title = 'a>b' x>", "<p data-id=ad title='class=ad'>", "<p a=b'c=\"d>", "<p '>"])
+def test_quotes_and_names_in_attributes(tag):
+    assert html_text.main_text(f"<article>{tag}One it's here.</p><p>Two isn't.</p><p class=ad>Buy</p></article>") == "One it's here.\nTwo isn't."
+
+
+def test_articles_keep_the_heading_in_their_header():
+    page = """<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By Somebody</p></header><p>Own text.</p>
+    <aside><header><h2>More</h2></header></aside></article>"""
+    assert html_text.main_text(page) == "Title\nOwn text."
+
+
 def test_comments_and_teasers_marked_as_articles_are_left_out():
     page = """<main><article class="post"><p>Own text.</p></article><div class="related"><article>Other page</article></div>
     <ol class="comment-list"><li class="comment"><article class="comment-body"><p>Nice page!</p></article></ol></main><footer>Somebody</footer>"""
