@@ -13,6 +13,7 @@ from furrow.plans import cycles as cycle_plans
 from furrow.plans import harvest as harvest_plans
 from furrow.plans import land_prep as land_prep_plans
 from furrow.plans import legend as legend_plans
+from furrow.plans import line_store as line_store_plans
 from furrow.plans import lines as line_plans
 from furrow.plans import models as model_plans
 from furrow.plans import history as history_plans
@@ -56,6 +57,11 @@ def activity_calendar(spark: SparkSession, source, as_of=None) -> DataFrame:
     return calendar_plans.sort_calendar(calendar_plans.activity_calendar(scan_tables(spark, source), as_of))
 
 
+def calendar_changes(spark: SparkSession, source, as_of=None, since=None) -> DataFrame:
+    """Calendar cells that changed since the last export, a week before ``as_of`` unless ``since`` says otherwise."""
+    return calendar_plans.calendar_changes(scan_tables(spark, source), as_of, since)
+
+
 def weekly_totals(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Harvest displayed per calendar week column."""
     return calendar_plans.weekly_totals(scan_tables(spark, source), as_of)
@@ -217,6 +223,37 @@ def harvest_week_on(spark: SparkSession, target: str, day) -> DataFrame:
     """Weekly harvest totals as they stood at the end of ``day``, from the versions under ``target``."""
     return harvest_plans.harvest_known_on(read_output(spark, target, "harvest_week_versions"), day)
 
+def harvest_level_shifts(spark: SparkSession, source) -> DataFrame:
+    """Lasting changes in the level of each crop's weekly harvest."""
+    return harvest_plans.harvest_level_shifts(scan_tables(spark, source))
+
+def approx_cycles_per_week_span(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Approximate distinct cycles active in any span of weeks.
+
+    One summary per week is written to ``target``, or to a new folder under the session's checkpoint folder,
+    and every span is answered from these.
+    """
+    target = target or f"{checkpoint_root(spark)}/cycle-summaries-{new_run_id()}"
+    publish(spark, target, {"weekly_cycles": cycle_plans.weekly_cycle_sketches(scan_tables(spark, source))})
+    return cycle_plans.cycles_per_week_span(read_output(spark, target, "weekly_cycles"))
+
+def frequent_crop_sequences(spark: SparkSession, source, min_share: float = 0.1, min_partitions: int = 5) -> DataFrame:
+    """Orders of crops that many partitions follow over several cycles."""
+    return cycle_plans.frequent_crop_sequences(scan_tables(spark, source), min_share, min_partitions)
+
+def line_store_layout(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Store the activity lines for searches by date or by cycle and list the files with their spans.
+
+    The files go to ``target``, or to a new folder under the session's checkpoint folder. ``stored_lines`` searches them.
+    """
+    target = target or f"{checkpoint_root(spark)}/line-store-{new_run_id()}"
+    files = line_store_plans.store_lines(scan_tables(spark, source), target)
+    return files.select("file_no", "lines", "min_date", "max_date", "min_event_id", "max_event_id")
+
+def stored_lines(spark: SparkSession, target: str, day=None, event_id: int | None = None) -> DataFrame:
+    """Lines of one day, one cycle or both, from the files under ``target`` that can hold them."""
+    return line_store_plans.find_lines(spark, target, day, event_id)
+
 def harvest_sessions(spark: SparkSession, source, gap_days: int = 3) -> DataFrame:
     """Runs of nearly consecutive picking days per cycle."""
     return harvest_plans.harvest_sessions(scan_tables(spark, source), gap_days)

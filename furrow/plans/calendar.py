@@ -17,17 +17,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.dates import calendar_year, on_grid, weeks_in_year
-from furrow.functions.labels import HARVESTING, NURSERY, TOTAL_LABEL, cell_text, cell_yield, shown_value
+from furrow.functions.dates import as_of_column, calendar_year, on_grid, weeks_in_year
+from furrow.functions.labels import HARVESTING, NURSERY, TOTAL_LABEL, cell_text, cell_yield, fill_color, shown_value
 from furrow.operators import calendar as cal
 from furrow.operators.filters import exclude_actions, filter_active, filter_from_year_start
 from furrow.operators.joins import cycle_dimension
 from furrow.operators.lines import distinct_lines, with_date_parts
 
 
-def calendar_line_filter(tables, as_of=None) -> DataFrame:
-    """Live lines from the report year's 1 January on, without NULL or ``NURSERY`` actions."""
-    lines = tables.event_lines.select("line_id", "event_id", "start_date", "action_type", "total_yield", "is_active")
+def calendar_line_filter(tables, as_of=None, *more) -> DataFrame:
+    """Live lines from the report year's 1 January on, without NULL or ``NURSERY`` actions.
+
+    ``more`` are further columns to keep.
+    """
+    lines = tables.event_lines.select("line_id", "event_id", "start_date", "action_type", "total_yield", "is_active", *more)
     lines = exclude_actions(filter_from_year_start(filter_active(lines), as_of), [NURSERY])
     return lines.drop("is_active")
 
@@ -109,6 +112,43 @@ def activity_calendar(tables, as_of=None, parts: CalendarParts | None = None) ->
     return cal.calendar_grid(parts.per_label, parts.years)
 
 
+def calendar_changes(tables, as_of=None, since=None) -> DataFrame:
+    """Calendar cells whose shown value or colour differs from what was known on ``since``.
+
+    Both calendars cover the same report year; the old one leaves out lines keyed from ``since`` (a week before
+    ``as_of`` by default) on. One pass over the lines sums both, and each cell picks its old and new winner.
+    """
+    day = as_of_column(as_of)
+    before = as_of_column(since) if since else F.date_sub(day, 7)
+
+    def keyed_before(date):
+        return F.coalesce(F.col("recorded_at") < date.cast("timestamp_ntz"), F.lit(True))
+
+    known = tables.event_lines.where(keyed_before(day))
+    lines = calendar_line_filter(tables.replace(event_lines=known), as_of, keyed_before(before).alias("early"))
+    per_cycle = with_date_parts(distinct_lines(lines)).groupBy("event_id", "action_type", "year", "week", "month", "early").agg(
+        F.sum("total_yield").alias("total_yield"))
+    keys = ["block_label", "year", "week", *cal.WINNER_FIELDS]
+    groups = per_cycle.join(cycle_dimension(tables), "event_id", "left").groupBy(*keys).agg(
+        F.max("early").alias("early"),
+        F.sum("total_yield").cast(cal.SUM_TYPE).alias("new_total"),
+        F.sum(F.when(F.col("early"), F.col("total_yield"))).cast(cal.SUM_TYPE).alias("old_total"),
+    )
+    cells = groups.where(on_grid("year", "week")).groupBy("block_label", "year", "week").agg(
+        F.max(F.when(F.col("early"), F.struct(*cal.WINNER_FIELDS, F.col("old_total").alias("total_yield")))).alias("old"),
+        F.max(F.struct(*cal.WINNER_FIELDS, F.col("new_total").alias("total_yield"))).alias("new"),
+    )
+
+    def value(cell):
+        shown = cell_yield(F.col(f"{cell}.action_type"), F.col(f"{cell}.total_yield")).cast("string")
+        return F.coalesce(cell_text(F.col(f"{cell}.action_type"), F.col(f"{cell}.crop")), shown)
+
+    both = cells.select(
+        "block_label", F.col("year").cast("int"), F.col("week").cast("int"), value("old").alias("old_value"), value("new").alias("new_value"),
+        fill_color(F.col("old.color_code")).alias("old_fill_hex"), fill_color(F.col("new.color_code")).alias("new_fill_hex"))
+    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value")) | (F.col("old_fill_hex") != F.col("new_fill_hex")))
+
+
 def sort_calendar(df: DataFrame) -> DataFrame:
     """Calendar row order: label (NULL first), year, week."""
     return df.orderBy(F.col("block_label").asc_nulls_first(), "year", "week")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -298,6 +302,42 @@ def approx_distinct_cycles_per_week(tables, rsd: float = 0.01) -> DataFrame:
     return lines.groupBy("year", "week").agg(F.approx_count_distinct("event_id", rsd).cast("bigint").alias("cycles"))
 
 
+def weekly_cycle_sketches(tables, log_registers: int = 13) -> DataFrame:
+    """One mergeable sketch per ISO week (named by its Monday) of the cycles with live activity in it."""
+    lines = filter_active(tables.event_lines).where(F.col("event_id").isNotNull() & F.col("start_date").isNotNull())
+    return lines.groupBy(iso_monday("start_date").alias("week")).agg(F.hll_sketch_agg("event_id", log_registers).alias("cycles"))
+
+
+def cycles_per_week_span(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct cycles between any two active weeks, from the weekly sketches alone.
+
+    Each week's sketch goes to every first week before it, where a running union answers all last weeks in
+    one pass. The work depends on the number of weeks, not on the lines. The standard error is about 1.2 percent.
+    """
+    weeks = F.array(*(F.lit(row.week) for row in sketches.select("week").collect())).cast("array<date>")
+    spans = sketches.withColumn("first_week", F.explode(F.filter(weeks, lambda first: first <= F.col("week"))))
+    union = F.hll_union_agg("cycles").over(Window.partitionBy("first_week").orderBy("week"))
+    return spans.select("first_week", F.col("week").alias("last_week"), F.hll_sketch_estimate(union).alias("cycles"))
+
+
+def frequent_crop_sequences(tables, min_share: float = 0.1, min_partitions: int = 5) -> DataFrame:
+    """Orders of two or more crops that many partitions follow, other crops between them allowed.
+
+    A sequence is listed when at least ``min_partitions`` and at least ``min_share`` of all partitions with
+    named crops follow it. PrefixSpan grows frequent sequences only, over one row of crop names per partition.
+    """
+    named = planted_cycles(tables).join(crops_side(tables.crops, ("crop_id", "crop")), "crop_id").where(F.col("crop").isNotNull())
+    ordered = F.array_sort(F.collect_list(F.struct("planted_on", "event_id", "crop")))
+    histories = named.groupBy("partition_id").agg(F.transform(ordered, lambda cycle: F.array(cycle["crop"])).alias("sequence"))
+    histories = histories.select("sequence").persist(StorageLevel.DISK_ONLY)
+    partitions = histories.count()
+    needed = max(min_partitions, math.ceil(round(min_share * partitions, 6)), 1)
+    # Half a partition less, so that rounding never asks for one more than needed.
+    miner = PrefixSpan(minSupport=min(1.0, (needed - 0.5) / max(1, partitions)), maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(histories).where((F.size("sequence") > 1) & (F.col("freq") >= needed))
+    return found.select(F.flatten("sequence").alias("crops"), F.col("freq").alias("partitions"), (F.col("freq") / F.lit(max(1, partitions))).alias("share"))
+
+
 def approx_active_partitions_per_month(tables, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct partitions with live activity per calendar month (HyperLogLog++)."""
     lines = filter_active(tables.event_lines).where(F.col("start_date").isNotNull())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from furrow.functions.labels import HARVESTING, PLANTING
 from furrow.operators.filters import filter_action, filter_active
 from furrow.operators.joins import crops_side, cycle_dimension, salted_join
 from furrow.operators.lines import distinct_lines
-from furrow.operators.stats import day_sessions, exact_median
+from furrow.operators.stats import day_sessions, exact_median, level_segments
 from furrow.plans.quality import action_type_corrections
 
 SUM_TYPE = "decimal(28,2)"
@@ -315,6 +316,29 @@ def smoothed_weekly_harvest(tables, alpha: float = 0.3) -> DataFrame:
         smooth, f"crop string, week_start date, total_yield {SUM_TYPE}, smoothed double")
 
 
+def harvest_level_shifts(tables, least_weeks: int = 8) -> DataFrame:
+    """Stretches of weeks over which a crop's weekly harvest kept one level, and the shifts between them.
+
+    Levels are logarithms, so a shift is a ratio of harvests. What a further stretch must gain grows with the
+    crop's usual change from week to week. A crop's task holds one value per week, bounded by the calendar.
+    """
+    def segments(weekly):
+        import pandas as pd
+
+        weekly = weekly.sort_values("week_start")
+        levels = np.log1p(np.maximum(weekly["total_yield"].astype(float).to_numpy(), 0))
+        usual = np.mean(np.diff(levels) ** 2) / 2 if len(levels) > 1 else 0
+        weeks, before, rows = weekly["week_start"].to_list(), None, []
+        for start, end in level_segments(levels, least_weeks, 3 * np.log(len(levels)) * max(0.01, usual)):
+            level = float(levels[start:end].mean())
+            rows.append((weekly["crop"].iloc[0], weeks[start], weeks[end - 1], end - start, level, None if before is None else level - before))
+            before = level
+        return pd.DataFrame(rows, columns=["crop", "segment_start", "segment_end", "weeks", "mean_level", "shift"])
+
+    return smoothed_weekly_harvest(tables).groupBy("crop").applyInPandas(
+        segments, "crop string, segment_start date, segment_end date, weeks int, mean_level double, shift double")
+
+
 def crop_picking_curve(tables) -> DataFrame:
     """How each crop's harvest spreads over the whole weeks after its cycles' first planting.
 
