@@ -1,9 +1,12 @@
 """Stupid-backoff language-model scores of documents from the corpus's own n-gram counts.
 
-Documents are tokenized and stored in blocks. Each block's n-grams are exploded with their counts and
-meet the table of all counts, partitioned by n-gram; every block gets back the totals of its own
-n-grams, and its documents' scores are sums over them. A document's own n-grams are taken off the
-totals first, so its score says how well the rest of the corpus predicts it.
+Documents are tokenized and stored in blocks. Each block lists its distinct n-grams with their counts, dealt by
+hash into buckets; a bucket adds up the counts of its n-grams over all blocks and answers each block how often
+other blocks have them. The scores of a block's documents are sums over these counts. A document's own n-grams
+are taken off first, so its score says how well the rest of the corpus predicts it.
+
+Between the steps, the n-grams of a block and bucket travel as one sorted, compressed array. Answers keep its order,
+so they need not name the n-grams again.
 """
 
 from __future__ import annotations
@@ -12,18 +15,34 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import saved
+from furrow.llm.common import parts_for, saved
 from furrow.llm.tokens import packer
 
-TOKENS_PER_BLOCK = 4_000_000
+TOKENS_PER_BLOCK = 1_000_000
+GRAMS_PER_BUCKET = 4_000_000
 BACKOFF = 0.4
+# Odd, so that multiplying by it gives every n-gram its own hash.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers from 0 on: first their lowest bytes, then the next, up to the mostly empty highest."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
 
 
 def token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Blocks of whole documents: ``block``, ``doc_ids``, ``lengths`` and ``ids``, two bytes each."""
+    """Blocks of whole documents: ``block``, ``doc_ids``, ``lengths`` and compressed ``ids``."""
+    tokens_per_block = TOKENS_PER_BLOCK
+
     def encode(batches):
         from pyspark import TaskContext
 
@@ -36,7 +55,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 raise ValueError("the tokenizer's vocabulary must fit 16 bits")
             return pa.RecordBatch.from_arrays(
                 [pa.array([number], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
-                 pa.array([[len(text) // 4 for text in texts]], pa.list_(pa.int64())), pa.array([ids.astype("<u2").tobytes()], pa.binary())],
+                 pa.array([[len(text) // 4 for text in texts]], pa.list_(pa.int64())), pa.array([packed(ids)], pa.binary())],
                 names=["block", "doc_ids", "lengths", "ids"],
             )
 
@@ -45,7 +64,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 doc_ids.append(doc_id)
                 texts.append(tokens.pack(text, end_id))
                 size += len(texts[-1]) // 4
-                if size >= TOKENS_PER_BLOCK:
+                if size >= tokens_per_block:
                     yield row()
                     doc_ids, texts, size, number = [], [], 0, number + 1
         if texts:
@@ -55,35 +74,57 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encode, "block bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary")
 
 
-def document_grams(ids: np.ndarray, order: int) -> list[np.ndarray]:
-    """The 1-grams to ``order``-grams that end at each token, as numbers; 0 where too few came before."""
-    grams = [ids.astype(np.int64) + 1]
-    for n in range(1, order):
-        longer = np.zeros(len(ids), dtype=np.int64)
-        # Earlier tokens stand in higher places, so grams of different lengths never coincide.
-        longer[n:] = grams[-1][n:] + (grams[0][: len(ids) - n] << (16 * n))
-        grams.append(longer)
-    return grams
+def hashed_grams(ids: np.ndarray, inside: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` tokens that end at each place with ``n - 1`` tokens of its document before it.
+
+    ``inside`` is each token's place in its document. Different n-grams have different hashes, below 2 ** (16 * n).
+    """
+    grams = ids.astype(np.uint64)
+    for back in range(1, n):
+        grams[back:] += ids[:-back].astype(np.uint64) << np.uint64(16 * back)
+    return (grams[inside >= n - 1] * SPREAD) & np.uint64(2 ** (16 * n) - 1)
+
 
+def bucket_bounds(grams: np.ndarray, n: int, buckets: int) -> np.ndarray:
+    """Where each bucket's part of the sorted hashes starts, and the end of the last one."""
+    edges = [(bucket << 16 * n) // buckets for bucket in range(buckets)]
+    return np.append(np.searchsorted(grams, np.array(edges, dtype=np.uint64)), len(grams))
 
-def score_tokens(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray, tokens: int) -> float:
-    """Mean log score per token of one document against the other documents."""
-    size = len(grams[0])
+
+def places_in_documents(lengths: list[int]) -> np.ndarray:
+    sizes = np.array(lengths)
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def block_counts(ids: np.ndarray, lengths: list[int], elsewhere: list[np.ndarray]) -> list[np.ndarray]:
+    """How often other documents have the n-gram that ends at each token, for each length of n-gram.
+
+    ``elsewhere`` holds other blocks' counts of this block's distinct n-grams, in the order of their hashes.
+    """
+    inside, document = places_in_documents(lengths), np.repeat(np.arange(len(lengths)), lengths)
     counts = []
-    for own in grams:
-        values, places, times = np.unique(own, return_inverse=True, return_counts=True)
-        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-        elsewhere = np.where(known[at] == values, totals[at], times) - times
-        counts.append(np.where(values > 0, elsewhere, 0)[places])
-    rest = max(1, tokens - size)
+    for n, others in enumerate(elsewhere, start=1):
+        found = np.zeros(len(ids), dtype=np.int64)
+        _, place, times = np.unique(hashed_grams(ids, inside, n), return_inverse=True, return_counts=True)
+        total = (others.astype(np.int64) + times)[place]
+        # What occurs once in all, its own document has.
+        repeated = total > 1
+        own = place[repeated] * len(lengths) + document[inside >= n - 1][repeated]
+        _, place, times = np.unique(own, return_inverse=True, return_counts=True)
+        found[np.flatnonzero(inside >= n - 1)[repeated]] = total[repeated] - times[place]
+        counts.append(found)
+    return counts
+
+
+def block_scores(counts: list[np.ndarray], lengths: list[int], tokens: int) -> np.ndarray:
+    """Mean log score per token of each document of a block against the other documents."""
+    rest = np.maximum(1, tokens - np.repeat(lengths, lengths))
     # A token that no other document has counts as half a token.
-    score = np.log(np.maximum(counts[0], 0.5) / rest) + (len(grams) - 1) * math.log(BACKOFF)
-    for n in range(1, len(grams)):
-        seen = counts[n] > 0
-        context = np.concatenate([[1], counts[n - 1][:-1]])
-        longer = np.log(np.maximum(counts[n], 1) / np.maximum(context, np.maximum(counts[n], 1)))
-        score = np.where(seen, longer + (len(grams) - 1 - n) * math.log(BACKOFF), score)
-    return float(score.mean())
+    score = np.log(np.maximum(counts[0], 0.5) / rest) + (len(counts) - 1) * math.log(BACKOFF)
+    for n in range(1, len(counts)):
+        seen = np.flatnonzero(counts[n])
+        score[seen] = np.log(counts[n][seen] / counts[n - 1][seen - 1]) + (len(counts) - 1 - n) * math.log(BACKOFF)
+    return np.add.reduceat(score, np.cumsum(lengths) - lengths) / lengths
 
 
 def score_documents(docs: DataFrame, tokenizer: str, end_id: int, order: int = 2) -> DataFrame:
@@ -95,35 +136,46 @@ def score_documents(docs: DataFrame, tokenizer: str, end_id: int, order: int = 2
     if not 1 <= order <= 3:
         raise ValueError("order must be 1, 2 or 3")
     blocks = saved(token_blocks(docs, tokenizer, end_id))
+    tokens = blocks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
+    buckets = parts_for(tokens * order, GRAMS_PER_BUCKET)
 
-    def explode(batches):
+    def list_grams(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], dtype="<u2")
-                inside = np.arange(len(ids)) - np.repeat(np.cumsum(row["lengths"]) - row["lengths"], row["lengths"])
-                for n, own in enumerate(document_grams(ids, order)):
-                    grams, times = np.unique(own[inside >= n], return_counts=True)
+                ids, inside = unpacked(row["ids"]), places_in_documents(row["lengths"])
+                for n in range(1, order + 1):
+                    grams, times = np.unique(hashed_grams(ids, inside, n), return_counts=True)
+                    bounds = bucket_bounds(grams, n, buckets)
+                    held = np.flatnonzero(np.diff(bounds))
+                    parts = [slice(bounds[bucket], bounds[bucket + 1]) for bucket in held]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(grams), row["block"])), pa.array(grams), pa.array(times)], names=["block", "gram", "times"])
-
-    exploded = blocks.select("block", "lengths", "ids").mapInArrow(explode, "block bigint, gram bigint, times bigint")
-    # At most one row per block and n-gram, so even the commonest n-gram is a short group.
-    totals = exploded.withColumn("total", F.sum("times").over(Window.partitionBy("gram"))).where("total > 1").drop("times")
-    tokens = blocks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
+                        [pa.array(held, pa.int64()), pa.array([n] * len(held), pa.int32()), pa.array([row["block"]] * len(held), pa.int64()),
+                         pa.array([packed(np.diff(grams[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+                         pa.array([packed(times[part]) for part in parts], pa.binary())],
+                        names=["bucket", "n", "block", "grams", "times"])
+
+    def count(listed: pa.Table) -> pa.Table:
+        columns = listed.select(["bucket", "n", "block"])
+        grams = [np.cumsum(unpacked(part.as_py()), dtype=np.uint64) for part in listed.column("grams")]
+        times = [unpacked(part.as_py()) for part in listed.column("times")]
+        lengths, answers = np.array(columns.column("n")), [b""] * len(grams)
+        for n in np.unique(lengths):
+            rows = np.flatnonzero(lengths == n)
+            own = np.concatenate([times[row] for row in rows])
+            _, place = np.unique(np.concatenate([grams[row] for row in rows]), return_inverse=True)
+            # Sums of whole numbers stay exact below 2 ** 53.
+            others = np.bincount(place, own)[place].astype(np.uint64) - own
+            for row, part in zip(rows, np.split(others, np.cumsum([len(grams[row]) for row in rows])[:-1])):
+                answers[row] = packed(part)
+        return columns.append_column("elsewhere", pa.array(answers, pa.binary()))
 
     def score(held: pa.Table, counted: pa.Table) -> pa.Table:
-        known = np.concatenate([[-1], counted.column("gram").to_numpy()])
-        total = np.concatenate([[0], counted.column("total").to_numpy()])
-        order_of = np.argsort(known)
-        known, total = known[order_of], total[order_of]
-        doc_ids, lengths, scores = [], [], []
-        for row in held.to_pylist():
-            ids, at = np.frombuffer(row["ids"], dtype="<u2"), 0
-            for length in row["lengths"]:
-                scores.append(score_tokens(document_grams(ids[at : at + length], order), known, total, tokens))
-                at += length
-            doc_ids += row["doc_ids"]
-            lengths += row["lengths"]
-        return pa.table([pa.array(doc_ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(scores, pa.float64())], names=["doc_id", "n_tokens", "score"])
-
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, "doc_id bigint, n_tokens bigint, score double")
+        answers = sorted(counted.select(["n", "bucket", "elsewhere"]).to_pylist(), key=lambda row: (row["n"], row["bucket"]))
+        elsewhere = [np.concatenate([np.zeros(0, np.uint64), *(unpacked(row["elsewhere"]) for row in answers if row["n"] == n)]) for n in range(1, order + 1)]
+        row = held.to_pylist()[0]
+        scores = block_scores(block_counts(unpacked(row["ids"]), row["lengths"], elsewhere), row["lengths"], tokens)
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(row["lengths"], pa.int64()), pa.array(scores)], names=["doc_id", "n_tokens", "score"])
+
+    listed = blocks.select("block", "lengths", "ids").mapInArrow(list_grams, "bucket bigint, n int, block bigint, grams binary, times binary")
+    counted = listed.groupBy("bucket").applyInArrow(count, "bucket bigint, n int, block bigint, elsewhere binary")
+    return blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, "doc_id bigint, n_tokens bigint, score double")

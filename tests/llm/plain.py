@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import re
 import struct
@@ -192,3 +193,23 @@ def conversation_nodes(turns, conversations):
         min(through[node[:-1]]) if node else None, len(members), children[node], sum(not children[other] for other in below[node]),
         sum(gain[other] for other in below[node]), sorted(i for i in members if len(whole[i]) == len(node)),
     ) for node, members in through.items()}
+
+
+def language_scores(tokens, order, backoff=0.4):
+    """Mean log score per token of each document, {id: tokens}, against n-gram counts of all the others."""
+    def grams(ids):
+        return Counter(tuple(ids[i : i + n]) for n in range(1, order + 1) for i in range(len(ids) - n + 1))
+
+    total, size, scores = Counter(), sum(map(len, tokens.values())), {}
+    for ids in tokens.values():
+        total.update(grams(ids))
+    for doc_id, ids in tokens.items():
+        own, score = grams(ids), 0.0
+        rest = lambda gram: total[gram] - own[gram]
+        for end in range(1, len(ids) + 1):
+            n = next((n for n in range(min(order, end), 1, -1) if rest(tuple(ids[end - n : end]))), 1)
+            gram = tuple(ids[end - n : end])
+            part = rest(gram) / rest(gram[:-1]) if n > 1 else max(rest(gram), 0.5) / max(1, size - len(ids))
+            score += math.log(part * backoff ** (order - n))
+        scores[doc_id] = score / len(ids)
+    return scores

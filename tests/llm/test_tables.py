@@ -8,7 +8,7 @@ import os
 import pytest
 
 import plain
-from furrow.llm import queries
+from furrow.llm import lm_scoring, queries
 
 FOLDERS = ("sf0.001", "odd")
 
@@ -86,6 +86,17 @@ def test_stored_tokens(spark, folder):
     assert not got
 
 
+def test_language_scores(spark, folder, monkeypatch):
+    # Small blocks and buckets, so that counts really come from several.
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", 20_000)
+    monkeypatch.setattr(lm_scoring, "GRAMS_PER_BUCKET", 50_000)
+    got = by_id(queries.language_scores(spark, folder), "doc_id", "n_tokens", "score")
+    ids = plain.token_ids(table(spark, folder, "documents", "doc_id", "text"), "byte_bpe_50k.json", 2)
+    want = plain.language_scores(ids, 3)
+    assert {i: row[0] for i, row in got.items()} == {i: len(tokens) for i, tokens in ids.items()}
+    assert {i: row[1] for i, row in got.items()} == pytest.approx(want)
+
+
 def test_near_documents(spark, folder):
     got = by_id(queries.near_documents(spark, folder), "doc_id", "n_shingles", "component_id")
     assert got == plain.near_documents(table(spark, folder, "documents", "doc_id", "text"), 3, 85)
