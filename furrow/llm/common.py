@@ -29,6 +29,14 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as keep it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def parts_for(rows: int, rows_per_part: int) -> int:
     """Number of partitions or groups that keep each near ``rows_per_part`` rows."""
     return max(1, math.ceil(rows / rows_per_part))

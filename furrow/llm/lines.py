@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.llm.common import parts_for, saved
+from furrow.llm.common import free_name, parts_for, saved
+from furrow.operators.joins import HOT_SHARE, SALTS, salted_join
 
 BLANKS = b" \t\n\r\x0b\x0c"
 KEYS_PER_SHARD = 1_000_000
@@ -179,7 +180,13 @@ class LineIndex:
             return asked.select(["doc_id", "key"]).filter(pa.array(own.contains(asked.column("key").to_pylist())))
 
         passed = filters.groupBy("shard", "_group").cogroup(rows.groupBy("shard", "_group")).applyInArrow(probe, "doc_id bigint, key binary")
-        return passed.join(self.counts.where(F.col("documents") >= self.least).select("key"), "key").select("doc_id", "key")
+        # At most 1 / HOT_SHARE lines are this frequent, so they fit every task. Their rows are spread over salts.
+        hot = F.col("documents") >= self.counts.agg(F.sum("documents")).scalar() * HOT_SHARE
+        common = self.counts.where(F.col("documents") >= self.least)
+        salts = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
+        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).otherwise(0)
+        dealt = passed.join(F.broadcast(common.where(hot).select("key", F.lit(True).alias("_hot"))), "key", "left").withColumn("_salt", salt)
+        return dealt.join(common.select("key", salts.alias("_salt")), ["key", "_salt"]).select("doc_id", "key")
 
 
 def drop_common_lines(docs: DataFrame, least: int = 10, keep_one: bool = False) -> DataFrame:
@@ -196,14 +203,15 @@ def drop_common_lines(docs: DataFrame, least: int = 10, keep_one: bool = False)
     if keep_one:
         common = saved(common)
         keeper = common.groupBy("key").agg(F.min("doc_id").alias("_keeper"))
-        common = common.join(keeper, "key").where("doc_id > _keeper")
-    dropped = common.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_keys"))
+        common = salted_join(common, keeper, "key", "doc_id").where("doc_id > _keeper")
+    id_name, keys_name = free_name(docs, "id"), free_name(docs, "keys")
+    dropped = common.groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_set("key").alias(keys_name))
     place = docs.columns.index("text")
 
     def drop(batches):
         for batch in batches:
             texts, totals, gone = [], [], []
-            for text, keys in zip(batch.column("text").to_pylist(), batch.column("_keys").to_pylist()):
+            for text, keys in zip(batch.column("text").to_pylist(), batch.column(keys_name).to_pylist()):
                 rows = kept = (text or "").split("\n")
                 if keys:
                     keys = set(keys)
@@ -217,4 +225,4 @@ def drop_common_lines(docs: DataFrame, least: int = 10, keep_one: bool = False)
                 [*columns, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())], names=[*batch.schema.names[:-1], "n_lines", "n_dropped"])
 
     schema = T.StructType(docs.schema.fields).add("n_lines", "long").add("n_dropped", "long")
-    return docs.join(dropped, docs.doc_id.eqNullSafe(dropped["_id"]), "left").drop("_id").mapInArrow(drop, schema)
+    return docs.join(dropped, docs.doc_id.eqNullSafe(dropped[id_name]), "left").drop(id_name).mapInArrow(drop, schema)

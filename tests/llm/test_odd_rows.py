@@ -124,6 +124,15 @@ def test_copies_with_blank_lines_go(spark):
     assert sorted(row.doc_id for row in left if row.text.strip()) == [0] and not {row.doc_id for row in left} & set(range(1, 12))
 
 
+def test_lines_go_whatever_other_columns_are_called(spark):
+    docs = spark.createDataFrame([(i, "id", f"shared\nown {i}", "_id", "keys", "_keys") for i in range(12)],
+                                 "doc_id bigint, id string, text string, _id string, keys string, _keys string")
+    left = lines.drop_common_lines(docs)
+    assert left.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert {tuple(row)[1:] for row in left.collect()} == {("id", f"own {i}", "_id", "keys", "_keys", 2, 1) for i in range(12)}
+    assert [row.doc_id for row in lines.drop_common_lines(docs, keep_one=True).where("n_dropped = 0").collect()] == [0]
+
+
 def test_common_pairs_in_unknown_runs_score_lower(spark, tmp_path):
     texts = ["red green blue", "old green tree"] * 20 + ["red green blue", "red green tree"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
