@@ -2,13 +2,14 @@
 
 ``WeeklyActivityStore`` keeps the weekly activity sums current as batches of lines arrive:
 each batch's new lines (line ids never applied before) are summed into delta groups and merged
-into the stored table by group key; groups the batch does not touch keep their values. Progress
-is a committed record per batch, written last, so a batch interrupted before its record is
-simply applied again on restart, and a batch already recorded is skipped.
+into the stored table by group key. The table is stored by calendar year, and only the years a batch
+has lines of are read and written again. Progress is a committed record per batch, written last together
+with the new versions of its years, so a batch interrupted before its record is simply applied
+again on restart, and a batch already recorded is skipped.
 
 ``CalendarSnapshot`` keeps a published calendar current across daily runs by committing only the
-cells that changed (inserted, updated or deleted) as a change set; readers apply the change sets
-in order.
+cells that changed (inserted, updated or deleted) as a change set. Readers apply the change sets
+since the last whole version, which is written again after every few change sets.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from furrow.functions.dates import month_name_of
+from furrow.functions.dates import calendar_year, month_name_of
 from furrow.operators.calendar import SUM_TYPE, WEEKLY_KEYS
 from furrow.plans import calendar as calendar_plans
-from furrow.sources.sinks import commit, manifest, new_run_id, Written
+from furrow.sources.sinks import Written, commit, latest, manifest, new_run_id
 
 GROUP_KEYS = [k for k in WEEKLY_KEYS if k != "month_name"] + ["month"]
+GROUP_SCHEMA = (
+    "block_label string, area decimal(18,2), crop string, color_code string, action_type string, "
+    f"year int, week int, month int, total_yield {SUM_TYPE}, month_name string"
+)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -49,57 +53,56 @@ class WeeklyActivityStore:
     def applied_batches(self) -> list[int]:
         return sorted(int(r["part"]) for r in self._progress().select("part").distinct().collect())
 
-    def _latest_path(self) -> str | None:
-        rows = self._progress().orderBy(F.col("run_id").desc()).limit(1).collect()
-        return rows[0]["path"] if rows else None
-
-    def current_groups(self) -> DataFrame | None:
-        path = self._latest_path()
-        return self.spark.read.parquet(path) if path else None
+    def current_groups(self, years: list[int] | None = None) -> DataFrame:
+        """The stored groups, of all years or only of ``years``; empty where nothing is stored."""
+        paths = [v["path"] for v in latest(self.spark, self.root, "weekly_year") if years is None or int(v["part"]) in years]
+        if not paths:
+            return self.spark.createDataFrame([], GROUP_SCHEMA)
+        return self.spark.read.schema(GROUP_SCHEMA).parquet(*paths)
 
     def current(self) -> DataFrame:
         """The stored table with the weekly activity columns."""
-        groups = self.current_groups()
-        if groups is None:
+        if not self.applied_batches():
             raise FileNotFoundError(f"nothing applied under {self.root}")
-        return groups.select(*WEEKLY_KEYS, "total_yield")
+        return self.current_groups().select(*WEEKLY_KEYS, "total_yield")
 
-    def _seen_ids(self, batches: list[int]) -> DataFrame:
-        schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("batch", T.LongType())])
+    def _seen_ids(self, batches: list[int], years: list[int]) -> DataFrame:
+        """Line ids applied by ``batches``, read from the folders of ``years`` only."""
         try:
-            seen = self.spark.read.schema(schema).parquet(f"{self.root}/seen")
+            seen = self.spark.read.schema("line_id bigint, batch bigint, for_year int").parquet(f"{self.root}/seen")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema).select("line_id")
-        return seen.where(F.col("batch").isin(batches)).select("line_id")
+            return self.spark.createDataFrame([], "line_id bigint")
+        return seen.where(F.col("for_year").isin(years) & F.col("batch").isin(batches)).select("line_id")
 
     def apply(self, tables, batch_lines: DataFrame, batch_id: int, as_of=None) -> bool:
         """Merge one batch of raw lines; returns False when the batch was already applied."""
         applied = self.applied_batches()
         if batch_id in applied:
             return False
-        filtered = calendar_plans.calendar_line_filter(tables.replace(event_lines=batch_lines), as_of)
-        fresh = filtered.distinct().join(self._seen_ids(applied), "line_id", "left_anti")
+        batch_tables = tables.replace(event_lines=batch_lines)
+        filtered = calendar_plans.calendar_line_filter(batch_tables, as_of)
+        # A copy of a line has the line's date, so only ids of the batch's own years can repeat.
+        seen = self._seen_ids(applied, calendar_plans.calendar_years(batch_tables, as_of))
+        fresh = filtered.distinct().join(seen, "line_id", "left_anti")
         attempt = uuid.uuid4().hex[:8]
         fresh_path = f"{self.root}/fresh/batch={batch_id}/attempt={attempt}"
         fresh.write.parquet(fresh_path)
         fresh = self.spark.read.parquet(fresh_path)
         # Rows needed by the calendar filter are re-attached as constants; they already passed it.
-        delta_lines = fresh.withColumn("is_active", F.lit(1))
-        delta = calendar_plans.weekly_groups(tables.replace(event_lines=delta_lines), as_of)
-        old = self.current_groups()
-        if old is None:
-            merged = delta
-        else:
-            joined = old.alias("o").join(delta.alias("d"), null_safe_on(old, delta, GROUP_KEYS), "full_outer")
-            keys = [F.coalesce(F.col(f"o.{k}"), F.col(f"d.{k}")).alias(k) for k in GROUP_KEYS]
-            total = F.coalesce(F.col("o.total_yield") + F.col("d.total_yield"), F.col("o.total_yield"), F.col("d.total_yield"))
-            merged = joined.select(*keys, total.cast(SUM_TYPE).alias("total_yield"))
-            merged = merged.withColumn("month_name", month_name_of("month"))
+        fresh_tables = tables.replace(event_lines=fresh.withColumn("is_active", F.lit(1)))
+        years = calendar_plans.calendar_years(fresh_tables, as_of)
         run_id = new_run_id()
         path = f"{self.root}/weekly/batch={batch_id}/run={run_id}"
-        merged.select(*GROUP_KEYS, "month_name", "total_yield").write.parquet(path)
-        fresh.select("line_id", F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(f"{self.root}/seen")
-        commit(self.spark, self.root, [Written("weekly_activity", run_id, path, "parquet", str(batch_id))])
+        if years:
+            delta = calendar_plans.weekly_groups(fresh_tables, as_of).select(*GROUP_KEYS, "total_yield")
+            both = self.current_groups(years).select(*GROUP_KEYS, "total_yield").unionByName(delta)
+            merged = both.groupBy(*GROUP_KEYS).agg(F.sum("total_yield").cast(SUM_TYPE).alias("total_yield"))
+            merged = merged.withColumn("month_name", month_name_of("month")).withColumn("for_year", F.col("year"))
+            merged.write.partitionBy("for_year").parquet(path)
+            ids = fresh.select("line_id", F.lit(batch_id).cast("long").alias("batch"), calendar_year("start_date").alias("for_year"))
+            ids.write.mode("append").partitionBy("for_year").parquet(f"{self.root}/seen")
+        written = [Written("weekly_year", run_id, f"{path}/for_year={year}", "parquet", str(year)) for year in years]
+        commit(self.spark, self.root, [*written, Written("weekly_activity", run_id, path, "parquet", str(batch_id))])
         return True
 
 
@@ -108,38 +111,40 @@ CALENDAR_VALUES = ["area", "cell_text", "cell_yield", "fill_hex", "emphasis"]
 
 
 class CalendarSnapshot:
-    """A published calendar kept current by committed change sets of cells."""
+    """A published calendar kept current by committed change sets of cells.
 
-    def __init__(self, spark: SparkSession, root: str):
+    After every ``changes_per_base`` change sets the whole calendar is stored once more, so a read
+    never takes more change sets than that, however long the calendar has been published.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, changes_per_base: int = 30):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.changes_per_base = changes_per_base
 
-    def _changes(self) -> DataFrame | None:
-        m = manifest(self.spark, self.root).where(F.col("name") == "calendar_changes")
-        rows = m.select("path", "run_id").collect()
-        if not rows:
-            return None
-        frames = [self.spark.read.parquet(r["path"]).withColumn("run_id", F.lit(r["run_id"])) for r in rows]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    def _versions(self) -> list[str]:
+        """Folders of the newest whole calendar, if any, and of the change sets after it."""
+        m = manifest(self.spark, self.root)
+        base = m.where(F.col("name") == "calendar_base").agg(F.max(F.struct("run_id", "path")).alias("b")).first()["b"]
+        changes = m.where((F.col("name") == "calendar_changes") & (F.col("run_id") > (base["run_id"] if base else "")))
+        return ([base["path"]] if base else []) + [r["path"] for r in changes.select("path").collect()]
 
     def current(self) -> DataFrame:
         """The published calendar: the latest change of every cell, deleted cells left out."""
-        changes = self._changes()
-        if changes is None:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        latest = changes.groupBy(*CALENDAR_KEYS).agg(F.max_by(F.struct("op", *CALENDAR_VALUES), "run_id").alias("v"))
-        live = latest.where(F.col("v.op") == "upsert")
+        changes = self.spark.read.parquet(*versions)
+        latest_change = changes.groupBy(*CALENDAR_KEYS).agg(F.max_by(F.struct("op", *CALENDAR_VALUES), "run_id").alias("v"))
+        live = latest_change.where(F.col("v.op") == "upsert")
         return live.select(*CALENDAR_KEYS[:1], F.col("v.area").alias("area"), *CALENDAR_KEYS[1:],
                            *[F.col(f"v.{c}").alias(c) for c in CALENDAR_VALUES[1:]])
 
     def merge(self, calendar: DataFrame) -> int:
         """Commit the cells of ``calendar`` that differ from the published table; return their number."""
         new = calendar.select(*CALENDAR_KEYS, *CALENDAR_VALUES)
-        changes = self._changes()
-        if changes is None:
+        versions = self._versions()
+        if not versions:
             diff = new.withColumn("op", F.lit("upsert"))
         else:
             old = self.current().select(*CALENDAR_KEYS, *CALENDAR_VALUES)
@@ -158,8 +163,17 @@ class CalendarSnapshot:
             ).where(F.col("op").isNotNull())
         run_id = new_run_id()
         path = f"{self.root}/changes/run={run_id}"
-        diff.write.parquet(path)
+        diff.withColumn("run_id", F.lit(run_id)).write.parquet(path)
         written = self.spark.read.parquet(path).count()
         if written:
             commit(self.spark, self.root, [Written("calendar_changes", run_id, path, "parquet")])
+            if len(versions) >= self.changes_per_base:
+                self._write_base()
         return written
+
+    def _write_base(self) -> None:
+        run_id = new_run_id()
+        path = f"{self.root}/base/run={run_id}"
+        whole = self.current().withColumn("op", F.lit("upsert")).withColumn("run_id", F.lit(run_id))
+        whole.write.parquet(path)
+        commit(self.spark, self.root, [Written("calendar_base", run_id, path, "parquet")])

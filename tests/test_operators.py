@@ -33,6 +33,17 @@ def test_exact_median_decimal(spark):
     assert exact_median(df, ["k"], "v", "m", "decimal(28,4)").first()["m"] == Decimal("27.9750")
 
 
+def test_exact_median_of_far_apart_values(spark):
+    rnd = random.Random(11)
+    rows = [(k, rnd.choice([-1, 1]) * 10 ** rnd.uniform(-3, 12)) for k in range(8) for _ in range(rnd.randint(1, 60))]
+    rows += [(8, 0.0), (8, 1e300), (9, 2.0), (9, 2.0), (9, 2.001)]
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    df = spark.createDataFrame(rows, "k int, v double")
+    assert {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", "m").collect()} == {k: statistics.median(vs) for k, vs in groups.items()}
+
+
 def spans_rows(seed=5, keys=6):
     rnd = random.Random(seed)
     base = dt.date(2024, 12, 1)

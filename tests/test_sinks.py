@@ -10,7 +10,7 @@ import pytest
 
 from farm_data import AS_OF, scale_dir
 from furrow import jobs
-from furrow.sources.sinks import commit, new_run_id, read_output, write_output
+from furrow.sources.sinks import commit, latest, new_run_id, read_output, write_output
 from furrow.plans import history
 
 
@@ -108,6 +108,42 @@ def test_batches_apply_in_any_order(spark, tables_small):
     assert Counter(map(tuple, stores[0].current().collect())) == Counter(map(tuple, stores[1].current().collect()))
 
 
+def test_a_batch_writes_only_the_years_it_has_lines_of(spark, tables_small):
+    from furrow.plans.calendar import weekly_activity
+    from furrow.plans.incremental import WeeklyActivityStore
+
+    root = scratch()
+    store = WeeklyActivityStore(spark, root)
+    lines = tables_small.event_lines
+    last = lines.where("is_active = 1").selectExpr("max(year(start_date)) AS y").first()["y"]
+    late = lines.where(f"year(start_date) = {last}")
+    assert store.apply(tables_small, lines.where(f"year(start_date) < {last} OR start_date IS NULL"), 0, "2025-06-15")
+    before = {v["part"]: v["path"] for v in latest(spark, root, "weekly_year")}
+    assert store.apply(tables_small, late, 1, "2025-06-15")
+    # The same lines again, and a batch without lines, change nothing.
+    assert store.apply(tables_small, late, 2, "2025-06-15") and store.apply(tables_small, late.limit(0), 3, "2025-06-15")
+    after = {v["part"]: v["path"] for v in latest(spark, root, "weekly_year")}
+    assert before and {y for y in after if after[y] != before.get(y)} == {str(last)}
+    assert store.applied_batches() == [0, 1, 2, 3]
+    want = weekly_activity(tables_small, "2025-06-15")
+    assert Counter(map(tuple, store.current().collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_calendar_reads_few_change_sets(spark):
+    from furrow.plans.incremental import CalendarSnapshot
+
+    snapshot = CalendarSnapshot(spark, scratch(), changes_per_base=2)
+    schema = "block_label string, area decimal(18,2), year int, week int, cell_text string, cell_yield decimal(28,2), fill_hex string, emphasis boolean"
+    for day in range(6):
+        # One cell stays, one changes its text, one goes and another comes, and one has no label.
+        cells = [("A", 1, "same"), ("A", 2, f"day {day}"), (f"B{day}", 1, None), (None, 1, f"{day // 2}")]
+        calendar = spark.createDataFrame([(b, None, 2026, w, text, None, None, text is not None) for b, w, text in cells], schema)
+        assert snapshot.merge(calendar) > 0
+        assert snapshot.merge(calendar) == 0
+        assert Counter(map(tuple, snapshot.current().collect())) == Counter(map(tuple, calendar.collect()))
+        assert len(snapshot._versions()) <= 2
+
+
 def test_every_year_gets_its_columns(spark):
     from furrow.operators.calendar import year_list
 
