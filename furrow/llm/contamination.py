@@ -1,15 +1,18 @@
 """Benchmark passages inside documents, found by Wu-Manber multi-pattern search over words.
 
 Patterns are runs of consecutive words of benchmark items. A table of word pairs says how far the
-search may jump when a pair ends no pattern; where a pattern may end, its last pair selects the few
-patterns to compare word for word.
+search may jump when a pair ends no pattern; where a pattern may end, a hash of its last words selects
+the few patterns to compare word for word. Patterns are kept as places in one list of the items' words.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -17,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-CHARS_PER_PASS = 32_000_000
+SUFFIX_WORDS = 4
+# A search takes about 40 bytes per character, in each Python worker.
+CHARS_PER_PASS = 8_000_000
 
 # A-Z to a-z; digits, letters and the bytes of all characters beyond ASCII stay; the rest is space.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -27,55 +32,96 @@ def folded_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(FOLDED).split()
 
 
-def item_windows(words: list[bytes], size: int = WINDOW_WORDS) -> list[tuple[bytes, ...]]:
-    """Runs of ``size`` consecutive words; fewer words are one run, and no words are none."""
-    return [tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
+class PassageSearch:
+    """Searches word lists for all runs of ``size`` consecutive words of many items at once.
 
+    ``items`` are pairs of an id and at least ``size`` words. Hashes that collide cost a comparison or a
+    shorter jump, never a passage.
+    """
 
-class PassageSearch:
-    """Searches word lists for many passages of one length at once."""
-
-    def __init__(self, passages: list[tuple[bytes, ...]]):
-        self.size = size = len(passages[0])
-        self.known = {word for passage in passages for word in passage}
-        self.jump: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], list[tuple[bytes, ...]]] = defaultdict(list)
-        for passage in passages:
-            for end in range(min(2, size), size + 1):
-                pair = passage[max(0, end - 2) : end]
-                self.jump[pair] = min(self.jump.get(pair, size), size - end)
-            self.ending[passage[-2:]].append(passage)
-
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
-        """Yield (start, passage) for every place where a passage stands."""
-        size, known, jump, ending = self.size, self.known, self.jump, self.ending
+    def __init__(self, items: list[tuple[int | None, list[bytes]]], size: int):
+        self.size = size
+        self.suffix = min(size, SUFFIX_WORDS)
+        # Each distinct word once; the items' words in a row refer to these.
+        self.known: dict[bytes, bytes] = {}
+        self.words: list[bytes] = []
+        self.starts, self.ids = array("q"), []
+        self.jump: dict[int, int] = {}
+        # By the hash of its last words: where a passage ends, and from there the next such passage.
+        self.ending: dict[int, int] = {}
+        self.next_ending: dict[int, int] = {}
+        # Further items of the passages that several items hold.
+        self.shared: dict[int, set[int]] = defaultdict(set)
+        for item_id, words in items:
+            self._add(item_id, [self.known.setdefault(word, word) for word in words])
+
+    def _add(self, item_id: int | None, words: list[bytes]) -> None:
+        size, first = self.size, len(self.words)
+        self.starts.append(first)
+        self.ids.append(item_id)
+        self.words += words
+        for last in range(min(1, size - 1), len(words)):
+            pair = hash(tuple(words[max(0, last - 1) : last + 1])) if size > 1 else hash((words[last],))
+            self.jump[pair] = min(self.jump.get(pair, size), max(0, size - 1 - last))
+            if last < size - 1:
+                continue
+            passage = words[last - size + 1 : last + 1]
+            key = hash(tuple(passage[-self.suffix :]))
+            same = self._stored(key, passage)
+            if same is None:
+                if key in self.ending:
+                    self.next_ending[first + last] = self.ending[key]
+                self.ending[key] = first + last
+            elif item_id is not None:
+                self.shared[same].add(item_id)
+
+    def _stored(self, key: int, passage: list[bytes]) -> int | None:
+        """Where the equal passage ends in the items' words, or None."""
+        end = self.ending.get(key)
+        while end is not None and self.words[end - self.size + 1 : end + 1] != passage:
+            end = self.next_ending.get(end)
+        return end
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Yield (start, passage) for every place where a passage stands; ``owners`` takes the passage."""
+        size, known, jump = self.size, self.known, self.jump
         last, count, far = size - 1, len(words), max(1, size - 1)
         while last < count:
             if words[last] not in known:
                 last += size
                 continue
-            pair = tuple(words[last - 1 : last + 1]) if size > 1 else (words[last],)
-            step = jump.get(pair, far)
+            step = jump.get(hash(tuple(words[last - 1 : last + 1])) if size > 1 else hash((words[last],)), far)
             if step:
                 last += step
                 continue
-            start = last - size + 1
-            here = tuple(words[start : last + 1])
-            for passage in ending[pair]:
-                if passage == here:
-                    yield start, passage
+            passage = self._stored(hash(tuple(words[last - self.suffix + 1 : last + 1])), words[last - size + 1 : last + 1])
+            if passage is not None:
+                yield last - size + 1, passage
             last += 1
 
+    def owners(self, passage: int) -> set[int]:
+        """Ids of the items that hold the passage."""
+        first = self.ids[bisect_right(self.starts, passage) - 1]
+        return self.shared.get(passage, set()) | ({first} if first is not None else set())
 
-def _searcher(items: list[tuple[int | None, str]], size: int):
-    owners: dict[tuple[bytes, ...], set[int]] = defaultdict(set)
-    for item_id, text in items:
-        for window in item_windows(folded_words(text), size):
-            owners[window].update([] if item_id is None else [item_id])
+
+def passage_searches(items: Iterable[tuple[int | None, str]], window: int) -> list[PassageSearch]:
+    """One search for the items of ``window`` or more words, and one per length of the shorter ones.
+
+    A shorter item is one passage; an item without words is none.
+    """
     by_size = defaultdict(list)
-    for window in owners:
-        by_size[len(window)].append(window)
-    return [PassageSearch(windows) for windows in by_size.values()], owners
+    for item_id, text in items:
+        words = folded_words(text)
+        if words:
+            by_size[min(window, len(words))].append((item_id, words))
+    return [PassageSearch(same_size, size) for size, same_size in by_size.items()]
+
+
+@lru_cache(maxsize=1)
+def _worker_searches(sent: Broadcast, window: int) -> list[PassageSearch]:
+    """The searches over a block of the benchmark, kept for the worker's further tasks."""
+    return passage_searches(sent.value, window)
 
 
 def _passes(benchmark: DataFrame, chars_per_pass: int) -> Iterator[Broadcast]:
@@ -104,12 +150,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     schema = found.schema
     for sent in _passes(benchmark, chars_per_pass):
         def search(batches, sent=sent):
-            searches, owners = _searcher(sent.value, window)
+            searches = _worker_searches(sent, window)
             for batch in batches:
                 counts, spans, items = [], [], []
                 for text, before, known in zip(*(batch.column(name).to_pylist() for name in ("text", "spans", "items"))):
                     words = folded_words(text)
-                    hits = [(start, start + len(passage), passage) for search in searches for start, passage in search.find(words)]
+                    hits = [(start, start + search.size, (search, passage)) for search in searches for start, passage in search.find(words)]
                     merged: list[int] = []
                     for start, end in sorted([*((a, b) for a, b, _ in hits), *zip(before[::2], before[1::2])]):
                         if merged and start <= merged[-1]:
@@ -118,7 +164,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                             merged += [start, end]
                     counts.append(len(words))
                     spans.append(merged)
-                    items.append(sorted(set(known).union(*(owners[passage] for passage in {p for *_, p in hits}))))
+                    items.append(sorted(set(known).union(*(search.owners(passage) for search, passage in {p for *_, p in hits}))))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text"), pa.array(counts, pa.int64()),
                      pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.int64()))],
@@ -133,7 +179,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """The rows of ``docs`` without any benchmark window in their text, chosen where they lie."""
     for sent in _passes(benchmark, chars_per_pass):
         def keep(batches, sent=sent):
-            searches, _ = _searcher(sent.value, window)
+            searches = _worker_searches(sent, window)
             for batch in batches:
                 texts = map(folded_words, batch.column("text").to_pylist())
                 yield batch.filter(pa.array([not any(any(True for _ in search.find(words)) for search in searches) for words in texts], pa.bool_()))
