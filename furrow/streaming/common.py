@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from furrow.sources.schemas import SCHEMAS
+from furrow.sources.sinks import commit, latest, new_run_id, write_output
 from furrow.sources.tables import conform
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,22 +40,33 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 class UpdateLog:
-    """A table of updated rows, appended once per micro-batch with the batch id.
+    """A table of updated rows, with one folder of rows per micro-batch.
 
-    ``publish`` is a ``foreachBatch`` function; a replayed batch appends the same rows again,
+    ``publish`` is a ``foreachBatch`` function; a replayed batch adds the same rows again,
     which readers collapse. ``current`` returns, per key, the row from the latest batch: the
-    table as it stands after the last published batch.
+    table as it stands after the last published batch. Every ``batches_per_base`` batches the whole
+    table is stored as well, so a read takes that and the few batches after it, however long the stream runs.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], batches_per_base: int = 100):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.batches_per_base = batches_per_base
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
-
-    def current(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        log = spark.read.schema(schema.add("batch_id", T.LongType())).parquet(self.path) if schema else spark.read.parquet(self.path)
+        batch.write.mode("append").parquet(f"{self.path}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % self.batches_per_base == 0:
+            spark = batch.sparkSession
+            base = write_output(self.current(spark), self.path, "base", new_run_id(), part=str(batch_id))
+            commit(spark, self.path, [base])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(f"{self.path}/changes").withColumn("batch_id", F.col("batch_id").cast("long"))
+        bases = latest(spark, self.path, "base")
+        if bases:
+            base = max(bases, key=lambda b: int(b["part"]))
+            whole = spark.read.parquet(base["path"]).withColumn("batch_id", F.lit(int(base["part"])).cast("long"))
+            log = log.where(F.col("batch_id") > int(base["part"])).unionByName(whole)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
