@@ -67,3 +67,16 @@ def test_hot_cycles_are_salted(tables_mid):
     """The line join is one join on cycle and salt, with no second branch over the lines."""
     text = plan_text(lines.activity_lines(tables_mid))
     assert "Union" not in text and "_salt" in text
+
+
+def test_clean_harvests_are_not_gathered_by_spelling(spark, tables_mid):
+    """Most harvests share one spelling, so dealing lines by spelling would give one task most of them."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = explained(harvest.clean_harvest_lines(tables_mid), "simple")
+    finally:
+        spark.conf.set(key, before)
+    semi = [line for line in text.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin [action_type" in line for line in semi)
