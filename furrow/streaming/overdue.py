@@ -1,8 +1,9 @@
 """An alarm for each planted cycle whose harvest does not come in time.
 
-Each cycle keeps its first planting and first harvest as state, with a timer for the day after the harvest
-was due. The timer runs on the time of the whole stream, so the alarm comes when that day passes, whether
-or not the cycle has another line.
+The first planting and first harvest of each cycle are kept as state. Cycles are kept in groups, so that a
+batch of lines is handled group by group and not cycle by cycle. A group has a timer for the first day after
+one of its harvests was due. The timer runs on the time of the whole stream, so the alarm comes when that day
+passes, whether or not the cycle has another line.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,17 @@ WAIT_DAYS = 90
 # Rows keyed in the very moment that the stream has reached count as late and are dropped, so the
 # stream's time stays a second behind and the timers go off a second early.
 SLACK = dt.timedelta(seconds=1)
+# Groups of cycles. A batch rewrites the state of each group it has lines of, about 30 bytes a cycle. A
+# checkpoint belongs to one number of groups.
+GROUPS = 2048
 
 ALARM_SCHEMA = "event_id bigint, planted_on date, due_date date"
-# Days since 1970 and microseconds since then; ``raised`` keeps an alarm from coming twice.
-STATE_SCHEMA = "keyed_at bigint, line_id bigint, planted_on int, harvest_keyed_on int, raised boolean"
+STATE_SCHEMA = "cycles binary"
 DAY = 86_400_000_000
+# One cycle: its first planting (when it was keyed, in microseconds since 1970, its line and its day), the day its
+# first harvest was keyed, and whether its alarm was raised, which keeps it from coming twice. Days count from 1970.
+CYCLE = np.dtype([("event_id", "<i8"), ("keyed_at", "<i8"), ("line_id", "<i8"), ("planted_on", "<i4"), ("harvest_keyed_on", "<i4"), ("raised", "?")])
+NO_PLANTING, NO_HARVEST = np.iinfo("<i8").max, np.iinfo("<i4").max
 
 
 def overdue_harvests(lines: DataFrame, wait_days: int = WAIT_DAYS) -> DataFrame:
@@ -41,40 +49,47 @@ def overdue_harvests(lines: DataFrame, wait_days: int = WAIT_DAYS) -> DataFrame:
     # The condition names the time column so that it is applied after the stream's time is taken from all lines.
     in_use = F.when(F.col("keyed").isNotNull(), counted).otherwise(False)
     events = lines.withColumn("keyed", keyed).withWatermark("keyed", f"{int(SLACK.total_seconds())} seconds").where(in_use).select(
-        "event_id", "keyed", "line_id", F.unix_micros("keyed").alias("keyed_at"), F.unix_date("start_date").alias("planted_on"),
-        (F.col("action_type") == PLANTING).alias("planting"))
+        F.pmod(F.xxhash64("event_id"), F.lit(GROUPS)).cast("int").alias("group"), "event_id", "keyed", "line_id",
+        F.unix_micros("keyed").alias("keyed_at"), F.unix_date("start_date").alias("planted_on"), (F.col("action_type") == PLANTING).alias("planting"))
 
     def update(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        keyed_at, line_id, planted_on, harvest_keyed_on, raised = state.get if state.exists else (None, None, None, None, False)
+        cycles = np.frombuffer(state.get[0] if state.exists else b"", CYCLE).copy()
         for part in rows if not state.hasTimedOut else ():
-            plantings, harvests = part[part.planting], part[~part.planting]
-            if len(harvests):
-                first = int(harvests.keyed_at.min()) // DAY
-                harvest_keyed_on = first if harvest_keyed_on is None else min(first, harvest_keyed_on)
-            if len(plantings):
-                first = plantings.sort_values(["keyed_at", "line_id"]).iloc[0]
-                if keyed_at is None or (first.keyed_at, first.line_id) < (keyed_at, line_id):
-                    keyed_at, line_id, planted_on = int(first.keyed_at), int(first.line_id), int(first.planted_on)
-        alarm = None
-        if planted_on is not None and not raised:
-            due = max(planted_on + wait_days, keyed_at // DAY)
-            passed_ms = (due + 1) * DAY // 1000 - int(SLACK.total_seconds() * 1000)
-            if harvest_keyed_on is None or harvest_keyed_on > due:
-                if state.getCurrentWatermarkMs() >= passed_ms:
-                    raised = True
-                    alarm = pd.DataFrame({"event_id": [key[0]], "planted_on": [_date(planted_on)], "due_date": [_date(due)]})
-                else:
-                    # A timer goes off once the stream's time is past it.
-                    state.setTimeoutTimestamp(passed_ms - 1)
-        state.update((keyed_at, line_id, planted_on, harvest_keyed_on, raised))
-        if alarm is not None:
-            yield alarm
-
-    return events.groupBy("event_id").applyInPandasWithState(update, ALARM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _date(days: int) -> dt.date:
-    return dt.date(1970, 1, 1) + dt.timedelta(days=days)
+            cycles = with_lines(cycles, part)
+        due = np.maximum(cycles["planted_on"].astype("i8") + wait_days, cycles["keyed_at"] // DAY)
+        waiting = (cycles["keyed_at"] != NO_PLANTING) & ~cycles["raised"] & (cycles["harvest_keyed_on"] > due)
+        passed_ms = (due + 1) * (DAY // 1000) - int(SLACK.total_seconds() * 1000)
+        overdue = waiting & (passed_ms <= state.getCurrentWatermarkMs())
+        cycles["raised"] |= overdue
+        state.update((cycles.tobytes(),))
+        if (waiting & ~overdue).any():
+            # A timer goes off once the stream's time is past it.
+            state.setTimeoutTimestamp(int(passed_ms[waiting & ~overdue].min()) - 1)
+        if overdue.any():
+            yield pd.DataFrame({"event_id": cycles["event_id"][overdue], "planted_on": _dates(cycles["planted_on"][overdue]), "due_date": _dates(due[overdue])})
+
+    return events.groupBy("group").applyInPandasWithState(update, ALARM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def with_lines(cycles: np.ndarray, lines: pd.DataFrame) -> np.ndarray:
+    """The cycles with the first planting and first harvest of ``lines`` taken in, one row per cycle."""
+    planting = lines["planting"].to_numpy(dtype=bool)
+    new = np.zeros(len(lines), CYCLE)
+    for column in ("event_id", "line_id", "planted_on"):
+        new[column] = lines[column]
+    new["keyed_at"] = np.where(planting, lines["keyed_at"], NO_PLANTING)
+    new["harvest_keyed_on"] = np.where(planting, NO_HARVEST, lines["keyed_at"] // DAY)
+    both = np.concatenate([cycles, new])
+    both = both[np.lexsort((both["line_id"], both["keyed_at"], both["event_id"]))]
+    starts = np.flatnonzero(np.diff(both["event_id"], prepend=both["event_id"][:1] - 1))
+    merged = both[starts]
+    merged["harvest_keyed_on"] = np.minimum.reduceat(both["harvest_keyed_on"], starts)
+    merged["raised"] = np.logical_or.reduceat(both["raised"], starts)
+    return merged
+
+
+def _dates(days: np.ndarray) -> list[dt.date]:
+    return days.astype("datetime64[D]").tolist()
 
 
 def start_overdue_harvests(lines: DataFrame, target: str, checkpoint: str, wait_days: int = WAIT_DAYS, available_now: bool = False) -> StreamingQuery:
