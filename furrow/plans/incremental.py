@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import calendar_year, month_name_of
-from furrow.operators.calendar import SUM_TYPE, WEEKLY_KEYS
+from furrow.operators.calendar import SUM_TYPE, WEEKLY_KEYS, per_cycle_week, year_list
+from furrow.operators.joins import cycle_dimension, join_cycles
+from furrow.operators.lines import distinct_lines, with_date_parts
 from furrow.plans import calendar as calendar_plans
 from furrow.sources.sinks import Written, commit, latest, manifest, new_run_id
 
 GROUP_KEYS = [k for k in WEEKLY_KEYS if k != "month_name"] + ["month"]
 GROUP_SCHEMA = (
     "block_label string, area decimal(18,2), crop string, color_code string, action_type string, "
-    f"year int, week int, month int, total_yield {SUM_TYPE}, month_name string"
+    f"year int, week int, month int, total_yield {SUM_TYPE}"
 )
 
 
@@ -64,41 +66,45 @@ class WeeklyActivityStore:
         """The stored table with the weekly activity columns."""
         if not self.applied_batches():
             raise FileNotFoundError(f"nothing applied under {self.root}")
-        return self.current_groups().select(*WEEKLY_KEYS, "total_yield")
+        return self.current_groups().withColumn("month_name", month_name_of("month")).select(*WEEKLY_KEYS, "total_yield")
 
-    def _seen_ids(self, batches: list[int], years: list[int]) -> DataFrame:
-        """Line ids applied by ``batches``, read from the folders of ``years`` only."""
+    def _seen_ids(self, batches: list[int], years: list[int], first: int, last: int) -> DataFrame:
+        """Line ids from ``first`` to ``last`` applied by ``batches``, read from the folders of ``years`` only."""
         try:
             seen = self.spark.read.schema("line_id bigint, batch bigint, for_year int").parquet(f"{self.root}/seen")
         except AnalysisException:
             return self.spark.createDataFrame([], "line_id bigint")
-        return seen.where(F.col("for_year").isin(years) & F.col("batch").isin(batches)).select("line_id")
+        wanted = F.col("for_year").isin(years) & F.col("batch").isin(batches) & F.col("line_id").between(first, last)
+        return seen.where(wanted).select("line_id")
+
+    def _store_fresh(self, filtered: DataFrame, applied: list[int], batch_id: int) -> DataFrame | None:
+        """The lines of ``filtered`` never applied before, each once, stored for the steps that follow; None without lines."""
+        spans = filtered.groupBy(calendar_year("start_date").alias("year")).agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).collect()
+        if not spans:
+            return None
+        # A copy of a line has the line's id and date, so only ids of the batch's own years and id range can repeat.
+        seen = self._seen_ids(applied, [s["year"] for s in spans], min(s["first"] for s in spans), max(s["last"] for s in spans))
+        # Dealt out by line id once, the lines need no further shuffle to drop copies and seen ids.
+        fresh = distinct_lines(filtered.repartition("line_id")).join(seen, "line_id", "left_anti")
+        path = f"{self.root}/fresh/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
+        fresh.write.parquet(path)
+        return self.spark.read.schema(fresh.schema).parquet(path)
 
     def apply(self, tables, batch_lines: DataFrame, batch_id: int, as_of=None) -> bool:
         """Merge one batch of raw lines; returns False when the batch was already applied."""
         applied = self.applied_batches()
         if batch_id in applied:
             return False
-        batch_tables = tables.replace(event_lines=batch_lines)
-        filtered = calendar_plans.calendar_line_filter(batch_tables, as_of)
-        # A copy of a line has the line's date, so only ids of the batch's own years can repeat.
-        seen = self._seen_ids(applied, calendar_plans.calendar_years(batch_tables, as_of))
-        fresh = filtered.distinct().join(seen, "line_id", "left_anti")
-        attempt = uuid.uuid4().hex[:8]
-        fresh_path = f"{self.root}/fresh/batch={batch_id}/attempt={attempt}"
-        fresh.write.parquet(fresh_path)
-        fresh = self.spark.read.parquet(fresh_path)
-        # Rows needed by the calendar filter are re-attached as constants; they already passed it.
-        fresh_tables = tables.replace(event_lines=fresh.withColumn("is_active", F.lit(1)))
-        years = calendar_plans.calendar_years(fresh_tables, as_of)
+        fresh = self._store_fresh(calendar_plans.calendar_line_filter(tables.replace(event_lines=batch_lines), as_of), applied, batch_id)
+        years = year_list(fresh.select(calendar_year("start_date").alias("year"))) if fresh is not None else []
         run_id = new_run_id()
         path = f"{self.root}/weekly/batch={batch_id}/run={run_id}"
         if years:
-            delta = calendar_plans.weekly_groups(fresh_tables, as_of).select(*GROUP_KEYS, "total_yield")
-            both = self.current_groups(years).select(*GROUP_KEYS, "total_yield").unionByName(delta)
+            # The batch's sums per cycle and week go into the stored groups directly: one shuffle by group key.
+            delta = join_cycles(per_cycle_week(with_date_parts(fresh)), cycle_dimension(tables))
+            both = self.current_groups(years).unionByName(delta.select(*GROUP_KEYS, "total_yield"))
             merged = both.groupBy(*GROUP_KEYS).agg(F.sum("total_yield").cast(SUM_TYPE).alias("total_yield"))
-            merged = merged.withColumn("month_name", month_name_of("month")).withColumn("for_year", F.col("year"))
-            merged.write.partitionBy("for_year").parquet(path)
+            merged.withColumn("for_year", F.col("year")).write.partitionBy("for_year").parquet(path)
             ids = fresh.select("line_id", F.lit(batch_id).cast("long").alias("batch"), calendar_year("start_date").alias("for_year"))
             ids.write.mode("append").partitionBy("for_year").parquet(f"{self.root}/seen")
         written = [Written("weekly_year", run_id, f"{path}/for_year={year}", "parquet", str(year)) for year in years]

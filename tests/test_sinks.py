@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -129,6 +130,16 @@ def test_a_batch_writes_only_the_years_it_has_lines_of(spark, tables_small):
     assert Counter(map(tuple, store.current().collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_a_batch_without_calendar_lines_stores_only_its_record(spark, tables_small):
+    from furrow.plans.incremental import WeeklyActivityStore
+
+    root = scratch()
+    store = WeeklyActivityStore(spark, root)
+    assert store.apply(tables_small, tables_small.event_lines.where("start_date < '2025-01-01'"), 0, "2025-06-15")
+    assert os.listdir(root) == ["_manifest"]
+    assert store.applied_batches() == [0] and store.current().count() == 0
+
+
 def test_calendar_reads_few_change_sets(spark):
     from furrow.plans.incremental import CalendarSnapshot
 
